@@ -30,7 +30,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "termflow", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app_name: str = "termflow", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the jobs expect, for scripts and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
@@ -38,6 +40,9 @@ def build_session(master: str = "local[*]", app_name: str = "termflow", shuffle_
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config(
         "spark.ui.enabled", "false"
     )
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task.
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     configure(spark)
     return spark

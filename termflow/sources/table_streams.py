@@ -245,8 +245,12 @@ class TableLogSource(DataSource):
 
 def register_table_streams(spark: SparkSession) -> None:
     """Make ``seq_range`` and ``table_log`` available to ``spark.readStream.format``."""
-    from termflow.session import ship_to_executors
+    import sys
 
-    ship_to_executors(spark)
+    from pyspark import cloudpickle
+
+    # The planning process of a Python source does not see files added with
+    # addPyFile, so the source classes travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SeqRangeSource)
     spark.dataSource.register(TableLogSource)

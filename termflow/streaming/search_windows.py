@@ -72,11 +72,11 @@ class PaneJob:
         log = (
             self.spark.read.parquet(self.panes)
             .where(F.col("batch_id") <= batch_id)
-            .join(needed, "pane", "left_semi")
+            .join(needed.hint("merge"), "pane", "left_semi")
             .groupBy("pane", "token")
             .agg(F.sum("cnt").alias("cnt"))
         )
-        return short_window_counts(log, "token", n).join(affected, "idx", "left_semi")
+        return short_window_counts(log, "token", n).join(affected.hint("merge"), "idx", "left_semi")
 
     def run(self, tokens: DataFrame, on_batch: BatchHandler) -> None:
         slide = self.slide
@@ -207,7 +207,7 @@ def window_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "window_end timestamp, total bigint")
     grid = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.col("id").alias("idx"))
-    return grid.join(totals, "idx", "left").select(job.window_end(), "total")
+    return grid.join(totals.hint("merge"), "idx", "left").select(job.window_end(), "total")
 
 
 # Reference SQL (DuckDB) for the results above, over a view named search_log.
