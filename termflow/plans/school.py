@@ -75,6 +75,11 @@ def students_per_class_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.agg(F.map_from_entries(F.collect_list(F.struct("class_name", "n"))).alias("m"))
 
 
+STUDENTS_PER_CLASS_MAP_SQL = """
+SELECT map(list(class_name), list(n)) AS m FROM (SELECT class_name, count(*)::BIGINT AS n FROM students GROUP BY class_name)
+"""
+
+
 def score_total_by_side_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exam row adds its score to a total shared by all workers."""
     total, rows = shared_total(_exams(spark, data_dir), "score")

@@ -53,11 +53,28 @@ def _open(path: str):
     return pq.ParquetFile(path)
 
 
+def _microsecond_schema(schema):
+    """Timestamps in microseconds; nanosecond ones (such as INT96) are UTC instants."""
+    import pyarrow as pa
+
+    fields = []
+    for f in schema:
+        if pa.types.is_timestamp(f.type) and f.type.unit != "us":
+            f = f.with_type(pa.timestamp("us", tz=f.type.tz or "UTC"))
+        fields.append(f)
+    return pa.schema(fields)
+
+
+def _to_microseconds(table):
+    target = _microsecond_schema(table.schema)
+    return table if target.equals(table.schema) else table.cast(target)
+
+
 def _spark_schema(path: str) -> StructType:
     from pyspark.sql.pandas.types import from_arrow_schema
 
     first = _parquet_files(path)[0]
-    return from_arrow_schema(_open(first).schema_arrow)
+    return from_arrow_schema(_microsecond_schema(_open(first).schema_arrow))
 
 
 class _Range(InputPartition):
@@ -130,7 +147,7 @@ class SeqRangeReader(DataSourceStreamReader):
 
         seqs = table.column(partition.column).to_numpy()
         first = np.concatenate([[True], seqs[1:] != seqs[:-1]])
-        yield from table.filter(first).to_batches()
+        yield from _to_microseconds(table.filter(first)).to_batches()
 
     def commit(self, end: dict) -> None:
         self.cursor = int(end["seq"])
@@ -219,7 +236,7 @@ class TableLogReader(DataSourceStreamReader):
     def read(self, partition: _Slice) -> Iterator:
         for f, rg, first, count in partition.pieces:
             table = _open(f).read_row_group(rg)
-            yield from table.slice(first, count).to_batches()
+            yield from _to_microseconds(table.slice(first, count)).to_batches()
 
     def commit(self, end: dict) -> None:
         self.cursor = int(end["row"])

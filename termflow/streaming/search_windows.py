@@ -96,14 +96,16 @@ class PaneJob:
         return index_time(idx, self.slide).alias("window_end")
 
 
-def _search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, "search_log")
+def _search_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    return read_table_stream(spark, data_dir, "search_log", max_files_per_trigger=max_files)
 
 
-def batch_interval_counts(spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS) -> DataFrame:
+def batch_interval_counts(
+    spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS, max_files: int | None = None
+) -> DataFrame:
     """Token counts per ``interval``-second batch of send time, from a stream of captures."""
     job = PaneJob(spark, fresh_path(spark, "search-batch-counts"), slide=interval, window=interval)
-    job.run(capture_tokens(_search_stream(spark, data_dir)), lambda *_: None)
+    job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), lambda *_: None)
     return (
         spark.read.parquet(job.panes)
         .groupBy("pane", "token")
@@ -131,12 +133,14 @@ def _window_top(
     return latest_per_key(log, ["window_end", "rnk"]).select("window_end", "rnk", key_name, "cnt")
 
 
-def window_top_tokens(spark: SparkSession, data_dir: str, k: int = 3, print_rows: int = 12) -> DataFrame:
+def window_top_tokens(
+    spark: SparkSession, data_dir: str, k: int = 3, print_rows: int = 12, max_files: int | None = None
+) -> DataFrame:
     """Hot search terms: the ``k`` commonest tokens of every 20 s window sliding by 5 s.
 
     Prints the top tokens of the windows each micro-batch changes.
     """
-    tokens = capture_tokens(_search_stream(spark, data_dir))
+    tokens = capture_tokens(_search_stream(spark, data_dir, max_files))
     return _window_top(spark, tokens, "search-window-top", k, "token", print_rows)
 
 
@@ -175,21 +179,22 @@ def window_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(log, ["window_end", "rnk"]).select("window_end", "rnk", "item", "count", "window_total")
 
 
-def window_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Number of different tokens in every 20 s window sliding by 5 s that holds one."""
     job = PaneJob(spark, fresh_path(spark, "search-window-distinct"))
     out = f"{job.work}/distinct"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         counts = job.window_counts(batch_id, touched)
-        write_batch(counts.groupBy("idx").agg(F.count(F.lit(1)).alias("n_tokens")).select(job.window_end(), "n_tokens"), out, batch_id)
+        distinct = counts.groupBy("idx").agg(F.count(F.lit(1)).alias("n_tokens"))
+        write_batch(distinct.select(job.window_end(), "n_tokens"), out, batch_id)
 
-    job.run(capture_tokens(_search_stream(spark, data_dir)), on_batch)
+    job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
     log = read_batches(spark, out, "window_end timestamp, n_tokens bigint")
     return latest_per_key(log, ["window_end"])
 
 
-def window_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_token_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Tokens in every 20 s window sliding by 5 s, from the first to the last non-empty one.
 
     Windows without tokens in between get a null total.
@@ -201,7 +206,7 @@ def window_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = job.window_counts(batch_id, touched)
         write_batch(counts.groupBy("idx").agg(F.sum("cnt").alias("total")), out, batch_id)
 
-    job.run(capture_tokens(_search_stream(spark, data_dir)), on_batch)
+    job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
     totals = latest_per_key(read_batches(spark, out, "idx bigint, total bigint"), ["idx"])
     bounds = totals.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
