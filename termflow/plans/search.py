@@ -25,8 +25,12 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per capture sequence number (copies are identical rows)."""
-    return _log(spark, data_dir).dropDuplicates(["seq"])
+    """One row per capture sequence number.
+
+    Rows sharing ``seq`` are identical copies, so a hash-based distinct over
+    the whole row removes them (partially on the map side) without sorting.
+    """
+    return _log(spark, data_dir).select("seq", "sent_ts", "line").distinct()
 
 
 def lines_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from termflow.sources.tables import read_table
 
 LINE_TABLES = ("corpus_lines", "kv_lines", "member_lines", "person_lines")
 
-# DuckDB form of the whitespace tokenizer and of the split at single spaces.
+# DuckDB form of the whitespace tokenizer.
 _WS_TOKENS_SQL = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
 
 
@@ -66,12 +66,6 @@ def word_count_folder(spark: SparkSession, input_folder: str | None, output_fold
     )
 
 
-WORD_COUNT_SQL = f"""
-SELECT word, count(*)::BIGINT AS cnt FROM (SELECT unnest({_WS_TOKENS_SQL}) AS word FROM corpus_lines)
-GROUP BY word
-"""
-
-
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file of the line tables with its number of lines and bytes.
 

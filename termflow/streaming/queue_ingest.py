@@ -53,6 +53,7 @@ def land_topic(
     messages: DataFrame,
     work: str,
     topic: str = SEARCH_TOPIC,
+    capped: bool = True,
 ) -> tuple[str, str]:
     """Land each message of ``topic`` once, decoded as UTF-8; quarantine undecodable ones.
 
@@ -92,7 +93,7 @@ def land_topic(
     def writer():
         return messages.writeStream.foreachBatch(handle)
 
-    run_until_drained(writer, f"{work}/checkpoint")
+    run_until_drained(writer, f"{work}/checkpoint", capped)
     return landed, quarantine
 
 
@@ -118,7 +119,7 @@ def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX
     def writer():
         return counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
 
-    run_until_drained(writer, f"{work}/checkpoint")
+    run_until_drained(writer, f"{work}/checkpoint", capped=True)
     return latest_per_key(read_batches(spark, out, "topic string, n bigint"), ["topic"])
 
 

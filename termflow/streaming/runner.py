@@ -31,13 +31,43 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def run_until_drained(build: Callable[[], DataStreamWriter], checkpoint: str, max_runs: int = 1_000_000) -> int:
-    """Start, drain what the source admits, stop; repeat until a run finds no new rows.
+def run_all_batches(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Run micro-batches back to back until the source has nothing new, then stop.
 
-    Every run resumes from ``checkpoint``, so this is also a stop-and-restart
-    loop: sources that cap their batch size deliver one batch per run.
-    Returns the number of runs.
+    For sources that cap each batch themselves: every trigger admits one
+    capped batch, and the query stops once all available rows are processed.
     """
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming query failed: {error}")
+    return query
+
+
+def run_until_drained(
+    build: Callable[[], DataStreamWriter],
+    checkpoint: str,
+    capped: bool = False,
+    restart_each_batch: bool = False,
+    max_runs: int = 1_000_000,
+) -> int:
+    """Process everything the source has, resuming from ``checkpoint``; returns the number of starts.
+
+    Built-in sources drain in one start (``availableNow`` honours their own
+    batch limits).  A ``capped`` Python source admits one capped batch per
+    trigger and drains in one start as well, unless ``restart_each_batch``
+    asks to stop after every batch and start again from the checkpoint.
+    """
+    if not capped:
+        run_available(build(), checkpoint)
+        return 1
+    if not restart_each_batch:
+        run_all_batches(build(), checkpoint)
+        return 1
     runs = 0
     while runs < max_runs:
         query = run_available(build(), checkpoint)

@@ -114,6 +114,20 @@ def batch_interval_counts(
     )
 
 
+def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Occurrences of every token in every 20 s window sliding by 5 s that holds it."""
+    job = PaneJob(spark, fresh_path(spark, "search-window-counts"))
+    out = f"{job.work}/counts"
+
+    def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
+        counts = job.window_counts(batch_id, touched)
+        write_batch(counts.select(job.window_end(), "token", "cnt"), out, batch_id)
+
+    job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
+    log = read_batches(spark, out, "window_end timestamp, token string, cnt bigint")
+    return latest_per_key(log, ["window_end", "token"]).select("window_end", "token", "cnt")
+
+
 def _window_top(
     spark: SparkSession, tokens: DataFrame, label: str, k: int, key_name: str, print_rows: int
 ) -> DataFrame:
@@ -244,6 +258,10 @@ SELECT make_timestamp(floor(epoch_us(sent_ts) / 5000000)::BIGINT * 5000000) AS b
        count(*)::BIGINT AS cnt FROM ({_CAPTURE_TOKENS_SQL}) GROUP BY 1, 2
 """
 
+WINDOW_TOKEN_COUNTS_SQL = f"""
+SELECT make_timestamp(idx * 5000000) AS window_end, token, cnt FROM ({_window_counts_sql(_CAPTURE_TOKENS_SQL)})
+"""
+
 WINDOW_TOP_TOKENS_SQL = f"""
 SELECT make_timestamp(idx * 5000000) AS window_end, rnk::INTEGER AS rnk, token, cnt FROM (
   SELECT idx, token, cnt, row_number() OVER (PARTITION BY idx ORDER BY cnt DESC, token) AS rnk
