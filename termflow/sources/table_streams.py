@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -271,3 +271,32 @@ def register_table_streams(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SeqRangeSource)
     spark.dataSource.register(TableLogSource)
+
+
+def seq_range_stream(
+    spark: SparkSession, path: str, column: str = "seq", max_per_batch: int = 0, partitions: int = 4
+) -> DataFrame:
+    """The table at ``path`` as a stream in ascending ``column``, each value delivered once.
+
+    ``max_per_batch`` caps the span of sequence numbers per micro-batch (0: no cap).
+    """
+    register_table_streams(spark)
+    return (
+        spark.readStream.format("seq_range")
+        .option("path", path)
+        .option("column", column)
+        .option("maxSeqsPerBatch", str(max_per_batch))
+        .option("numPartitions", str(partitions))
+        .load()
+    )
+
+
+def table_log_stream(spark: SparkSession, path: str, max_rows_per_batch: int = 0) -> DataFrame:
+    """The table at ``path`` as an append-only log, at most ``max_rows_per_batch`` rows per batch."""
+    register_table_streams(spark)
+    return (
+        spark.readStream.format("table_log")
+        .option("path", path)
+        .option("maxRowsPerBatch", str(max_rows_per_batch))
+        .load()
+    )

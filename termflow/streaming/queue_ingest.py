@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from termflow.functions import is_utf8, utf8_text
 from termflow.session import fresh_path
 from termflow.sinks.files import collect_bounded
-from termflow.sources.table_streams import register_table_streams
+from termflow.sources.table_streams import table_log_stream
 from termflow.sources.tables import read_table, read_table_stream, table_path
 from termflow.streaming.runner import (
     latest_per_key,
@@ -39,13 +39,7 @@ LANDED_SCHEMA = (
 
 def queue_stream(spark: SparkSession, path: str, max_rows_per_batch: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:
     """The queue table at ``path`` as a stream of at most ``max_rows_per_batch`` rows per batch."""
-    register_table_streams(spark)
-    return (
-        spark.readStream.format("table_log")
-        .option("path", path)
-        .option("maxRowsPerBatch", str(max_rows_per_batch))
-        .load()
-    )
+    return table_log_stream(spark, path, max_rows_per_batch)
 
 
 def land_topic(

@@ -92,6 +92,15 @@ def batch_exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def has_earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether ``folder`` holds output of a batch before ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return any(int(status.getPath().getName().split("=", 1)[1]) < batch_id for status in found)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
     """All batch outputs of ``folder`` with their ``batch_id`` (empty if none yet).
 

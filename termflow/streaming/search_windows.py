@@ -23,8 +23,15 @@ from termflow.functions import field, split_keep_empty
 from termflow.operators.ordering import top_k_per_group
 from termflow.operators.windows import index_time, pane_counts, short_window_counts
 from termflow.session import fresh_path
-from termflow.sources.tables import read_table_stream
-from termflow.streaming.runner import latest_per_key, read_batches, run_until_drained, write_batch
+from termflow.sources.table_streams import seq_range_stream
+from termflow.sources.tables import read_table_stream, table_path
+from termflow.streaming.runner import (
+    has_earlier_batches,
+    latest_per_key,
+    read_batches,
+    run_until_drained,
+    write_batch,
+)
 
 SLIDE_SECONDS = 5
 WINDOW_SECONDS = 20
@@ -34,11 +41,14 @@ WINDOW_TABLE = "search_window_items"
 BatchHandler = Callable[[SparkSession, DataFrame, int], None]
 
 
-def capture_tokens(captures: DataFrame) -> DataFrame:
-    """``(sent_ts, token)`` for every space-separated token of distinct captures."""
-    return captures.dropDuplicates(["seq"]).select(
-        "sent_ts", F.explode(split_keep_empty("line")).alias("token")
-    )
+def capture_tokens(captures: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """``(sent_ts, token)`` for every space-separated token of distinct captures.
+
+    ``deduplicate`` drops repeated ``seq`` values with Spark's deduplication
+    state; a source that already delivers each ``seq`` once does not need it.
+    """
+    distinct = captures.dropDuplicates(["seq"]) if deduplicate else captures
+    return distinct.select("sent_ts", F.explode(split_keep_empty("line")).alias("token"))
 
 
 def capture_terms(captures: DataFrame) -> DataFrame:
@@ -63,8 +73,14 @@ class PaneJob:
         self.panes = f"{work}/panes"
 
     def window_counts(self, batch_id: int, touched_panes: DataFrame) -> DataFrame:
-        """``(idx, token, cnt)`` for every window touched by the batch, from the whole log."""
+        """``(idx, token, cnt)`` for every window touched by the batch, from the whole log.
+
+        On the first batch every window is touched, so the log is used whole.
+        """
         n = self.n
+        if not has_earlier_batches(self.spark, self.panes, batch_id):
+            first = self.spark.read.parquet(f"{self.panes}/batch_id={batch_id}")
+            return short_window_counts(first, "token", n)
         affected = touched_panes.select(
             F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + n)).alias("idx")
         ).distinct()
@@ -78,7 +94,7 @@ class PaneJob:
         )
         return short_window_counts(log, "token", n).join(affected.hint("merge"), "idx", "left_semi")
 
-    def run(self, tokens: DataFrame, on_batch: BatchHandler) -> None:
+    def run(self, tokens: DataFrame, on_batch: BatchHandler, capped: bool = False) -> None:
         slide = self.slide
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +106,7 @@ class PaneJob:
         def writer():
             return tokens.writeStream.foreachBatch(handle)
 
-        run_until_drained(writer, f"{self.work}/checkpoint")
+        run_until_drained(writer, f"{self.work}/checkpoint", capped)
 
     def window_end(self, idx: Column | str = "idx") -> Column:
         return index_time(idx, self.slide).alias("window_end")
@@ -101,11 +117,17 @@ def _search_stream(spark: SparkSession, data_dir: str, max_files: int | None = N
 
 
 def batch_interval_counts(
-    spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS, max_files: int | None = None
+    spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS, max_seqs: int = 0
 ) -> DataFrame:
-    """Token counts per ``interval``-second batch of send time, from a stream of captures."""
+    """Token counts per ``interval``-second batch of send time, from a stream of captures.
+
+    Captures are read in ``seq`` order with the ``seq_range`` source, which
+    delivers every ``seq`` once; ``max_seqs`` caps the sequence numbers per
+    micro-batch (0: everything available in one batch).
+    """
     job = PaneJob(spark, fresh_path(spark, "search-batch-counts"), slide=interval, window=interval)
-    job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), lambda *_: None)
+    captures = seq_range_stream(spark, table_path(data_dir, "search_log"), "seq", max_seqs)
+    job.run(capture_tokens(captures, deduplicate=False), lambda *_: None, capped=max_seqs > 0)
     return (
         spark.read.parquet(job.panes)
         .groupBy("pane", "token")

@@ -127,3 +127,15 @@ def test_published_window_messages(spark, scratch):
     end35 = datetime.datetime(2024, 1, 1, 0, 0, 35)
     assert by_kind[(end35, "total")] == b"count=================null"
     assert by_kind[(end35, "digest")] == b"[] count="
+
+
+def test_batch_interval_counts_in_capped_batches(spark, captures):
+    one = sorted(map(tuple, search_windows.batch_interval_counts(spark, captures).collect()))
+    capped = sorted(map(tuple, search_windows.batch_interval_counts(spark, captures, max_seqs=1).collect()))
+    assert one == capped
+    start0 = T0.replace(tzinfo=None)
+    assert one == sorted([
+        (start0, "a", 2), (start0, "b", 1),
+        (start0 + datetime.timedelta(seconds=5), "b", 1), (start0 + datetime.timedelta(seconds=5), "c", 1),
+        (start0 + datetime.timedelta(seconds=10), "d", 1), (start0 + datetime.timedelta(seconds=40), "a", 1),
+    ])
