@@ -60,7 +60,8 @@ def partial_then_final_sum(df: DataFrame, key: str, value: str, name: str) -> Da
     non-null value gets null.
     """
     ship_to_executors(df.sparkSession)
-    schema = f"{key} string, part_total bigint, part_n bigint"
+    key_type = df.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, part_total bigint, part_n bigint"
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[object, list[int]] = {}
@@ -87,7 +88,7 @@ def partial_then_final_sum(df: DataFrame, key: str, value: str, name: str) -> Da
         return pd.DataFrame({key: [parts[key].iloc[0]], name: pd.array([total], dtype="Int64")})
 
     partials = df.select(key, value).mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(final, f"{key} string, {name} bigint")
+    return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {name} bigint")
 
 
 @udtf(returnType="pos int, token string")

@@ -47,14 +47,18 @@ def land_topic(
     messages: DataFrame,
     work: str,
     topic: str = SEARCH_TOPIC,
-    capped: bool = True,
+    max_rows_per_batch: int = MAX_MESSAGES_PER_BATCH,
 ) -> tuple[str, str]:
     """Land each message of ``topic`` once, decoded as UTF-8; quarantine undecodable ones.
 
     Within a micro-batch the first delivery of a message wins (fewest
     redeliveries, then earliest store time); a message landed or quarantined
-    by an earlier batch is not landed again.  Returns the landing and
-    quarantine folders (one sub-folder per batch, replaced on replay).
+    by an earlier batch is not landed again.  ``max_rows_per_batch`` is the
+    source's cap (0 for none): with a cap, the batch's message ids are a
+    bounded set that is broadcast to find the ids seen before, so earlier
+    output is scanned (message id column only) but never shuffled.
+    Returns the landing and quarantine folders (one sub-folder per batch,
+    replaced on replay).
     """
     landed, quarantine = f"{work}/landed", f"{work}/quarantine"
     first = Window.partitionBy("msg_id").orderBy("reconsume_times", "store_ts", "queue_offset")
@@ -66,35 +70,45 @@ def land_topic(
             .select("msg_id")
             .unionByName(read_batches(spark, quarantine, "msg_id string", before=batch_id).select("msg_id"))
         )
-        chosen = (
+        candidates = (
             batch.where(F.col("topic") == topic)
             .withColumn("_first", F.row_number().over(first))
             .where(F.col("_first") == 1)
             .drop("_first")
-            .join(earlier.hint("merge"), "msg_id", "left_anti")
         )
-        good = is_utf8("body")
-        write_batch(
-            chosen.where(good).select(
-                "msg_id", "tag", "msg_key", utf8_text("body").alias("line"),
-                "queue_id", "queue_offset", "born_ts", "store_ts",
-            ),
-            landed,
-            batch_id,
-        )
-        write_batch(chosen.where(~good), quarantine, batch_id)
+        ids = candidates.select("msg_id")
+        if max_rows_per_batch > 0:
+            seen = earlier.join(F.broadcast(ids), "msg_id", "left_semi")
+            chosen = candidates.join(F.broadcast(seen), "msg_id", "left_anti")
+        else:
+            chosen = candidates.join(earlier.hint("merge"), "msg_id", "left_anti")
+        chosen = chosen.persist()
+        try:
+            good = is_utf8("body")
+            write_batch(
+                chosen.where(good).select(
+                    "msg_id", "tag", "msg_key", utf8_text("body").alias("line"),
+                    "queue_id", "queue_offset", "born_ts", "store_ts",
+                ),
+                landed,
+                batch_id,
+            )
+            write_batch(chosen.where(~good), quarantine, batch_id)
+        finally:
+            chosen.unpersist()
 
     def writer():
         return messages.writeStream.foreachBatch(handle)
 
-    run_until_drained(writer, f"{work}/checkpoint", capped)
+    run_until_drained(writer, f"{work}/checkpoint", capped=max_rows_per_batch > 0)
     return landed, quarantine
 
 
 def landed_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the search topic from its first offset, 100,000 messages per batch at most."""
     work = fresh_path(spark, "queue-landing")
-    landed, _ = land_topic(spark, queue_stream(spark, table_path(data_dir, "queue_messages")), work)
+    stream = queue_stream(spark, table_path(data_dir, "queue_messages"), MAX_MESSAGES_PER_BATCH)
+    landed, _ = land_topic(spark, stream, work, max_rows_per_batch=MAX_MESSAGES_PER_BATCH)
     return read_batches(spark, landed, LANDED_SCHEMA).drop("batch_id")
 
 

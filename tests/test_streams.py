@@ -139,3 +139,36 @@ def test_batch_interval_counts_in_capped_batches(spark, captures):
         (start0 + datetime.timedelta(seconds=5), "b", 1), (start0 + datetime.timedelta(seconds=5), "c", 1),
         (start0 + datetime.timedelta(seconds=10), "d", 1), (start0 + datetime.timedelta(seconds=40), "a", 1),
     ])
+
+
+def test_landing_keeps_first_delivery_across_batches(spark, scratch):
+    from termflow.streaming import queue_ingest
+
+    # Made-up envelopes: m1 redelivered in the same batch and again later, m2
+    # copied, m3 not UTF-8, m4 on another topic.
+    rows = [
+        ("m1", "query_log", b"u a", 0, 10, 0),
+        ("m1", "query_log", b"u a", 0, 11, 1),
+        ("m2", "query_log", b"", 1, 12, 0),
+        ("m2", "query_log", b"", 1, 12, 0),
+        ("m3", "query_log", b"\xffz", 2, 13, 0),
+        ("m4", "click_log", b"{}", 3, 14, 0),
+        ("m1", "query_log", b"u a", 0, 15, 1),
+    ]
+    data = [
+        (mid, topic, "TagA", None, bytearray(body), 0, off, at(ts), at(ts), rc)
+        for mid, topic, body, off, ts, rc in rows
+    ]
+    path = os.path.join(scratch, "queue.parquet")
+    spark.createDataFrame(
+        data,
+        "msg_id string, topic string, tag string, msg_key string, body binary, queue_id int, "
+        "queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int",
+    ).coalesce(1).write.parquet(path)
+    work = os.path.join(scratch, "landing")
+    stream = queue_ingest.queue_stream(spark, path, 2)
+    landed, quarantine = queue_ingest.land_topic(spark, stream, work, max_rows_per_batch=2)
+    got = sorted((r.msg_id, r.line, r.store_ts) for r in spark.read.parquet(landed).collect())
+    assert got == [("m1", "u a", at(10).replace(tzinfo=None)), ("m2", "", at(12).replace(tzinfo=None))]
+    assert [r.msg_id for r in spark.read.parquet(quarantine).collect()] == ["m3"]
+    assert spark.read.parquet(landed).select("batch_id").distinct().count() >= 2
