@@ -19,8 +19,8 @@ from termflow.sinks.files import collect_bounded
 from termflow.sources.table_streams import table_log_stream
 from termflow.sources.tables import read_table, read_table_stream, table_path
 from termflow.streaming.runner import (
-    latest_per_key,
     read_batches,
+    read_latest,
     run_available,
     run_until_drained,
     write_batch,
@@ -128,7 +128,7 @@ def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX
         return counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
 
     run_until_drained(writer, f"{work}/checkpoint", capped=True)
-    return latest_per_key(read_batches(spark, out, "topic string, n bigint"), ["topic"])
+    return read_latest(spark, out, "topic string, n bigint", ["topic"])
 
 
 def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:

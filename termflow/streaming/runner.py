@@ -92,13 +92,24 @@ def batch_exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
-def has_earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    """Whether ``folder`` holds output of a batch before ``batch_id``."""
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches that wrote output to ``folder``."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(pattern) or []
-    return any(int(status.getPath().getName().split("=", 1)[1]) < batch_id for status in found)
+    return sorted(int(status.getPath().getName().split("=", 1)[1]) for status in found)
+
+
+def has_earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether ``folder`` holds output of a batch before ``batch_id``."""
+    return any(b < batch_id for b in batch_ids(spark, folder))
+
+
+def read_latest(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row per key over all batch outputs of ``folder``."""
+    single = len(batch_ids(spark, folder)) <= 1
+    return latest_per_key(read_batches(spark, folder, schema), keys, single_batch=single)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
@@ -115,12 +126,15 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     return df
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(log: DataFrame, keys: Sequence[str], single_batch: bool = False) -> DataFrame:
     """The row of the highest ``batch_id`` for every key, without ``batch_id``.
 
     Planned as an aggregate (partial ``max_by`` per task, then per key), so
-    a hot key costs one partial row per task.
+    a hot key costs one partial row per task.  ``single_batch`` states that
+    the log holds one batch, whose rows are then already one per key.
     """
+    if single_batch:
+        return log.drop("batch_id")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

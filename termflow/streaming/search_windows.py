@@ -26,9 +26,11 @@ from termflow.session import fresh_path
 from termflow.sources.table_streams import seq_range_stream
 from termflow.sources.tables import read_table_stream, table_path
 from termflow.streaming.runner import (
+    batch_ids,
     has_earlier_batches,
     latest_per_key,
     read_batches,
+    read_latest,
     run_until_drained,
     write_batch,
 )
@@ -147,7 +149,7 @@ def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | Non
 
     job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
     log = read_batches(spark, out, "window_end timestamp, token string, cnt bigint")
-    return latest_per_key(log, ["window_end", "token"]).select("window_end", "token", "cnt")
+    return latest_per_key(log, ["window_end", "token"], single_batch=len(batch_ids(spark, out)) <= 1).select("window_end", "token", "cnt")
 
 
 def _window_top(
@@ -166,7 +168,7 @@ def _window_top(
 
     job.run(tokens, on_batch)
     log = read_batches(spark, out, f"window_end timestamp, rnk int, {key_name} string, cnt bigint")
-    return latest_per_key(log, ["window_end", "rnk"]).select("window_end", "rnk", key_name, "cnt")
+    return latest_per_key(log, ["window_end", "rnk"], single_batch=len(batch_ids(spark, out)) <= 1).select("window_end", "rnk", key_name, "cnt")
 
 
 def window_top_tokens(
@@ -212,7 +214,7 @@ def window_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_batches(
         spark, out, "window_end timestamp, rnk int, item string, `count` bigint, window_total bigint"
     )
-    return latest_per_key(log, ["window_end", "rnk"]).select("window_end", "rnk", "item", "count", "window_total")
+    return latest_per_key(log, ["window_end", "rnk"], single_batch=len(batch_ids(spark, out)) <= 1).select("window_end", "rnk", "item", "count", "window_total")
 
 
 def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -227,7 +229,7 @@ def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int |
 
     job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
     log = read_batches(spark, out, "window_end timestamp, n_tokens bigint")
-    return latest_per_key(log, ["window_end"])
+    return latest_per_key(log, ["window_end"], single_batch=len(batch_ids(spark, out)) <= 1)
 
 
 def window_token_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -243,7 +245,7 @@ def window_token_totals(spark: SparkSession, data_dir: str, max_files: int | Non
         write_batch(counts.groupBy("idx").agg(F.sum("cnt").alias("total")), out, batch_id)
 
     job.run(capture_tokens(_search_stream(spark, data_dir, max_files)), on_batch)
-    totals = latest_per_key(read_batches(spark, out, "idx bigint, total bigint"), ["idx"])
+    totals = read_latest(spark, out, "idx bigint, total bigint", ["idx"])
     bounds = totals.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "window_end timestamp, total bigint")
