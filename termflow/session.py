@@ -9,6 +9,7 @@ setting gets a fresh temporary folder, which is what tests and laptops need.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -88,22 +89,30 @@ _SHIPPED: set[str] = set()
 def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable by Python workers on the executors.
 
-    Python functions that run in tasks (Pandas UDFs, ``mapInArrow``, stream
-    sources, state functions) may reference library modules.  When the
-    package is not installed on the executors, a zip of it is added to the
-    SparkContext once, as ``--py-files`` would.
+    Python functions that run in tasks (Pandas UDFs, ``mapInArrow``, state
+    functions) may reference library modules.  A zip of the package is
+    written below the work root (shared storage on a cluster) and added to
+    the SparkContext once per application, as ``--py-files`` would.
     """
     sc = spark.sparkContext
     token = sc.applicationId
     if token in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="termflow-pkg-"), "termflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{fresh_path(spark, 'package')}/termflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(token)
