@@ -41,6 +41,7 @@ WINDOW_SECONDS = 20
 WINDOW_TABLE = "search_window_items"
 
 BatchHandler = Callable[[SparkSession, DataFrame, int], None]
+PANE_SCHEMA = "pane bigint, token string, cnt bigint"
 
 
 def capture_tokens(captures: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -131,7 +132,7 @@ def batch_interval_counts(
     captures = seq_range_stream(spark, table_path(data_dir, "search_log"), "seq", max_seqs)
     job.run(capture_tokens(captures, deduplicate=False), lambda *_: None, capped=max_seqs > 0)
     return (
-        spark.read.parquet(job.panes)
+        read_batches(spark, job.panes, PANE_SCHEMA)
         .groupBy("pane", "token")
         .agg(F.sum("cnt").alias("cnt"))
         .select(index_time("pane", interval).alias("batch_start"), "token", "cnt")

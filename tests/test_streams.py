@@ -172,3 +172,13 @@ def test_landing_keeps_first_delivery_across_batches(spark, scratch):
     assert got == [("m1", "u a", at(10).replace(tzinfo=None)), ("m2", "", at(12).replace(tzinfo=None))]
     assert [r.msg_id for r in spark.read.parquet(quarantine).collect()] == ["m3"]
     assert spark.read.parquet(landed).select("batch_id").distinct().count() >= 2
+
+
+def test_empty_inputs_give_empty_results(spark, scratch):
+    write_search_log(spark, scratch, [[]])
+    assert search_windows.window_top_tokens(spark, scratch, print_rows=0).count() == 0
+    assert search_windows.window_token_totals(spark, scratch).count() == 0
+    assert search_windows.batch_interval_counts(spark, scratch).count() == 0
+    write_queue(spark, scratch, [])
+    assert queue_windows.publish_window_digest(spark, scratch, window=20, slide=5).count() == 0
+    assert queue_windows.window_count_runs(spark, scratch, window=20, slide=5).count() == 0
