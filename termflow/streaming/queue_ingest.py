@@ -161,7 +161,7 @@ def routed_messages(spark: SparkSession, data_dir: str, max_subscriptions: int =
     stream = read_table_stream(spark, data_dir, "queue_messages").dropDuplicates(["msg_id"])
     routed = subscription_matches(stream, subs)
     run_available(routed.writeStream.format("parquet").option("path", f"{work}/routed"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/routed")
+    return spark.read.schema("group_name string, msg_id string, topic string, tag string").parquet(f"{work}/routed")
 
 
 def clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,9 @@ def clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = stream.transform(clicks).dropDuplicates(["msg_id"])
     run_available(table.writeStream.format("parquet").option("path", f"{work}/clicks"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/clicks")
+    return spark.read.schema("msg_id string, msg_key string, body_text string, born_ts timestamp").parquet(
+        f"{work}/clicks"
+    )
 
 
 # Reference SQL (DuckDB) over views queue_messages and subscriptions.

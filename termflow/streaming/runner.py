@@ -106,6 +106,11 @@ def has_earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> bool
     return any(b < batch_id for b in batch_ids(spark, folder))
 
 
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The output of one batch (empty when the batch wrote no rows)."""
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id}")
+
+
 def read_latest(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The latest row per key over all batch outputs of ``folder``."""
     single = len(batch_ids(spark, folder)) <= 1
@@ -120,7 +125,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     """
     if not batch_exists(spark, folder):
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    df = spark.read.parquet(folder)
+    df = spark.read.schema(f"{schema}, batch_id int").parquet(folder)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df

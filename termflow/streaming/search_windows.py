@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termflow.functions import field, split_keep_empty
 from termflow.operators.ordering import top_k_per_group
-from termflow.operators.windows import index_time, pane_counts, short_window_counts
+from termflow.operators.windows import index_time, pane_counts, pane_day, short_window_counts, with_day
 from termflow.session import fresh_path
 from termflow.sources.table_streams import seq_range_stream
 from termflow.sources.tables import read_table_stream, table_path
@@ -29,6 +29,7 @@ from termflow.streaming.runner import (
     batch_ids,
     has_earlier_batches,
     latest_per_key,
+    read_batch,
     read_batches,
     read_latest,
     run_until_drained,
@@ -41,7 +42,7 @@ WINDOW_SECONDS = 20
 WINDOW_TABLE = "search_window_items"
 
 BatchHandler = Callable[[SparkSession, DataFrame, int], None]
-PANE_SCHEMA = "pane bigint, token string, cnt bigint"
+PANE_LOG_SCHEMA = "pane bigint, token string, cnt bigint, day bigint"
 
 
 def capture_tokens(captures: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -82,15 +83,17 @@ class PaneJob:
         """
         n = self.n
         if not has_earlier_batches(self.spark, self.panes, batch_id):
-            first = self.spark.read.parquet(f"{self.panes}/batch_id={batch_id}")
+            first = read_batch(self.spark, self.panes, batch_id, PANE_LOG_SCHEMA).drop("day")
             return short_window_counts(first, "token", n)
         affected = touched_panes.select(
             F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + n)).alias("idx")
         ).distinct()
         needed = affected.select(F.explode(F.sequence(F.col("idx") - n, F.col("idx") - 1)).alias("pane")).distinct()
+        span = touched_panes.agg(F.min("pane").alias("lo"), F.max("pane").alias("hi")).first()
+        days = (pane_day(span["lo"] - n, self.slide), pane_day(span["hi"] + n, self.slide))
         log = (
-            self.spark.read.parquet(self.panes)
-            .where(F.col("batch_id") <= batch_id)
+            read_batches(self.spark, self.panes, PANE_LOG_SCHEMA)
+            .where((F.col("batch_id") <= batch_id) & F.col("day").between(*days))
             .join(needed.hint("merge"), "pane", "left_semi")
             .groupBy("pane", "token")
             .agg(F.sum("cnt").alias("cnt"))
@@ -102,8 +105,8 @@ class PaneJob:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            write_batch(pane_counts(batch, "sent_ts", "token", slide), self.panes, batch_id)
-            touched = spark.read.parquet(f"{self.panes}/batch_id={batch_id}").select("pane").distinct()
+            write_batch(with_day(pane_counts(batch, "sent_ts", "token", slide), slide), self.panes, batch_id, ["day"])
+            touched = read_batch(spark, self.panes, batch_id, PANE_LOG_SCHEMA).select("pane").distinct()
             on_batch(spark, touched, batch_id)
 
         def writer():
@@ -132,7 +135,7 @@ def batch_interval_counts(
     captures = seq_range_stream(spark, table_path(data_dir, "search_log"), "seq", max_seqs)
     job.run(capture_tokens(captures, deduplicate=False), lambda *_: None, capped=max_seqs > 0)
     return (
-        read_batches(spark, job.panes, PANE_SCHEMA)
+        read_batches(spark, job.panes, PANE_LOG_SCHEMA)
         .groupBy("pane", "token")
         .agg(F.sum("cnt").alias("cnt"))
         .select(index_time("pane", interval).alias("batch_start"), "token", "cnt")
@@ -164,7 +167,7 @@ def _window_top(
         top = top_k_per_group(counts, ["idx"], [F.desc("cnt"), F.asc("token")], k)
         write_batch(top.select(job.window_end(), "rnk", F.col("token").alias(key_name), "cnt"), out, batch_id)
         if print_rows:
-            changed = spark.read.parquet(f"{out}/batch_id={batch_id}")
+            changed = read_batch(spark, out, batch_id, f"window_end timestamp, rnk int, {key_name} string, cnt bigint")
             changed.orderBy(F.desc("window_end"), "rnk").show(print_rows, truncate=False)
 
     job.run(tokens, on_batch)
