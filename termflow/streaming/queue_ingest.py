@@ -134,8 +134,9 @@ def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX
 def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """``(group_name, msg_id, topic, tag)`` for every enabled subscription a message matches.
 
-    ``*`` selects every tag of the topic; otherwise the expression lists tags
-    separated by ``||`` (spaces around a tag ignored), compared exactly.
+    ``*`` selects every tag of the topic, null and empty ones included;
+    otherwise the expression lists tags separated by ``||`` (spaces around a
+    tag ignored), compared exactly, and never selects a null or empty tag.
     """
     subs = subscriptions.where(F.col("enabled")).select(
         "group_name",
@@ -143,9 +144,8 @@ def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataF
         (F.trim(F.col("sub_expression")) == "*").alias("all_tags"),
         F.transform(F.split("sub_expression", r"\|\|"), lambda t: F.trim(t)).alias("tags"),
     )
-    cond = (F.col("topic") == F.col("sub_topic")) & (
-        F.col("all_tags") | F.coalesce(F.array_contains("tags", F.col("tag")), F.lit(False))
-    )
+    listed = (F.col("tag") != "") & F.coalesce(F.array_contains("tags", F.col("tag")), F.lit(False))
+    cond = (F.col("topic") == F.col("sub_topic")) & (F.col("all_tags") | listed)
     return messages.join(F.broadcast(subs), cond).select("group_name", "msg_id", "topic", "tag")
 
 

@@ -182,3 +182,23 @@ def test_empty_inputs_give_empty_results(spark, scratch):
     write_queue(spark, scratch, [])
     assert queue_windows.publish_window_digest(spark, scratch, window=20, slide=5).count() == 0
     assert queue_windows.window_count_runs(spark, scratch, window=20, slide=5).count() == 0
+
+
+def test_subscription_matching(spark):
+    from termflow.streaming.queue_ingest import subscription_matches
+
+    # Made-up subscriptions, including a list with an empty element and a disabled one.
+    subs = spark.createDataFrame(
+        [("all", "t1", " * ", True), ("ab", "t1", "A || B", True), ("odd", "t1", "A || ", True), ("off", "t1", "*", False)],
+        "group_name string, topic string, sub_expression string, enabled boolean",
+    )
+    msgs = spark.createDataFrame(
+        [("m1", "t1", "A"), ("m2", "t1", "B"), ("m3", "t1", ""), ("m4", "t1", None), ("m5", "t2", "A"), ("m6", "t1", "a")],
+        "msg_id string, topic string, tag string",
+    )
+    got = sorted((r.group_name, r.msg_id) for r in subscription_matches(msgs, subs).collect())
+    assert got == [
+        ("ab", "m1"), ("ab", "m2"),
+        ("all", "m1"), ("all", "m2"), ("all", "m3"), ("all", "m4"), ("all", "m6"),
+        ("odd", "m1"),
+    ]
