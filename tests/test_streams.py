@@ -202,3 +202,69 @@ def test_subscription_matching(spark):
         ("all", "m1"), ("all", "m2"), ("all", "m3"), ("all", "m4"), ("all", "m6"),
         ("odd", "m1"),
     ]
+
+
+def _random_queue_files(spark, folder: str, seed: int, files: int) -> None:
+    """Made-up search messages over two minutes, cut into ``files`` files in arrival order."""
+    import random
+
+    rng = random.Random(seed)
+    words = ["a", "b", "c", "", "u1", "u2", "Ab"]
+    rows = []
+    for i in range(120):
+        born = rng.uniform(0, 120)
+        line = " ".join(rng.choice(words) for _ in range(rng.randint(1, 3)))
+        rows.append((f"m{i}", born, line.encode()))
+    rows += [rows[3], rows[10]]  # copies
+    table = os.path.join(folder, "queue_messages.parquet")
+    cut = sorted(rng.sample(range(1, len(rows)), files - 1)) + [len(rows)]
+    start = 0
+    for i, end in enumerate(cut):
+        part = rows[start:end]
+        start = end
+        data = [
+            (mid, "query_log", "TagA", None, bytearray(body), 0, j, at(t), at(t), 0)
+            for j, (mid, t, body) in enumerate(part)
+        ]
+        spark.createDataFrame(
+            data,
+            "msg_id string, topic string, tag string, msg_key string, body binary, queue_id int, "
+            "queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int",
+        ).coalesce(1).write.mode("append").parquet(table)
+        for name in os.listdir(table):
+            path = os.path.join(table, name)
+            if name.endswith(".parquet") and os.path.getmtime(path) > 2_000_000:
+                os.utime(path, (1_000_000 + i * 100, 1_000_000 + i * 100))
+
+
+@pytest.mark.parametrize("seed, files", [(1, 3), (2, 4)])
+def test_queue_windows_same_in_any_number_of_batches(spark, scratch, seed, files):
+    _random_queue_files(spark, scratch, seed, files)
+    jobs = [
+        lambda m: queue_windows.publish_window_top(spark, scratch, k=3, window=30, slide=5, max_files=m),
+        lambda m: queue_windows.publish_window_digest(spark, scratch, k=2, window=40, slide=10, max_files=m),
+        lambda m: queue_windows.window_count_runs(spark, scratch, window=30, slide=5, max_files=m),
+        lambda m: queue_windows.window_distinct_users(spark, scratch, window=40, slide=10, max_files=m),
+    ]
+    for job in jobs:
+        one = sorted(map(tuple, job(None).collect()))
+        several = sorted(map(tuple, job(1).collect()))
+        assert one == several
+
+
+def test_search_windows_same_in_any_number_of_batches(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    # Made-up captures with late rows: send times are not in capture order.
+    rows = [(i, rng.uniform(0, 90), " ".join(rng.choice(["x", "y", "", "z"]) for _ in range(rng.randint(0, 3)))) for i in range(100)]
+    rows.append(rows[5])
+    write_search_log(spark, scratch, [rows[:30], rows[30:70], rows[70:]])
+    for job in (search_windows.window_top_tokens, search_windows.window_token_counts):
+        kwargs = {"print_rows": 0} if job is search_windows.window_top_tokens else {}
+        one = sorted(map(tuple, job(spark, scratch, **kwargs).collect()))
+        several = sorted(map(tuple, job(spark, scratch, max_files=1, **kwargs).collect()))
+        assert one == several
+    one = sorted(map(tuple, search_windows.window_token_totals(spark, scratch).collect()), key=repr)
+    several = sorted(map(tuple, search_windows.window_token_totals(spark, scratch, max_files=1).collect()), key=repr)
+    assert one == several
