@@ -223,7 +223,7 @@ def _random_queue_files(spark, folder: str, seed: int, files: int) -> None:
         part = rows[start:end]
         start = end
         data = [
-            (mid, "query_log", "TagA", None, bytearray(body), 0, j, at(t), at(t), 0)
+            (mid, "query_log", "TagA", f"k{int(t) % 3}" if int(t) % 4 else None, bytearray(body), 0, j, at(t), at(t), 0)
             for j, (mid, t, body) in enumerate(part)
         ]
         spark.createDataFrame(
@@ -245,6 +245,7 @@ def test_queue_windows_same_in_any_number_of_batches(spark, scratch, seed, files
         lambda m: queue_windows.publish_window_digest(spark, scratch, k=2, window=40, slide=10, max_files=m),
         lambda m: queue_windows.window_count_runs(spark, scratch, window=30, slide=5, max_files=m),
         lambda m: queue_windows.window_distinct_users(spark, scratch, window=40, slide=10, max_files=m),
+        lambda m: running.key_state_counts(spark, scratch, max_files=m),
     ]
     for job in jobs:
         one = sorted(map(tuple, job(None).collect()))
