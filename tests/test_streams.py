@@ -269,3 +269,24 @@ def test_search_windows_same_in_any_number_of_batches(spark, scratch):
     one = sorted(map(tuple, search_windows.window_token_totals(spark, scratch).collect()), key=repr)
     several = sorted(map(tuple, search_windows.window_token_totals(spark, scratch, max_files=1).collect()), key=repr)
     assert one == several
+
+
+def test_replayed_batch_adds_nothing_twice(spark, captures, scratch):
+    from termflow.sources.tables import read_table_stream
+
+    checkpoint, out = os.path.join(scratch, "ck"), os.path.join(scratch, "counts")
+    stream = read_table_stream(spark, captures, "search_log")
+    running.running_token_counts(stream, checkpoint, out)
+    first = sorted(map(tuple, running.current_counts(spark, out).collect()))
+    batches = sorted(os.listdir(out))
+    # Simulate a crash after the output was written but before the commit was recorded.
+    commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    os.remove(os.path.join(checkpoint, "commits", str(commits[-1])))
+    checksum = os.path.join(checkpoint, "commits", f".{commits[-1]}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    running.running_token_counts(read_table_stream(spark, captures, "search_log"), checkpoint, out)
+    assert sorted(os.listdir(out)) == batches
+    assert sorted(map(tuple, running.current_counts(spark, out).collect())) == first == [
+        ("a", 3), ("b", 2), ("c", 1), ("d", 1)
+    ]
