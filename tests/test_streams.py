@@ -204,15 +204,15 @@ def test_subscription_matching(spark):
     ]
 
 
-def _random_queue_files(spark, folder: str, seed: int, files: int) -> None:
-    """Made-up search messages over two minutes, cut into ``files`` files in arrival order."""
+def _random_queue_files(spark, folder: str, seed: int, files: int, span: float = 120) -> None:
+    """Made-up search messages over ``span`` seconds, cut into ``files`` files in arrival order."""
     import random
 
     rng = random.Random(seed)
     words = ["a", "b", "c", "", "u1", "u2", "Ab"]
     rows = []
     for i in range(120):
-        born = rng.uniform(0, 120)
+        born = rng.uniform(0, span)
         line = " ".join(rng.choice(words) for _ in range(rng.randint(1, 3)))
         rows.append((f"m{i}", born, line.encode()))
     rows += [rows[3], rows[10]]  # copies
@@ -290,3 +290,13 @@ def test_replayed_batch_adds_nothing_twice(spark, captures, scratch):
     assert sorted(map(tuple, running.current_counts(spark, out).collect())) == first == [
         ("a", 3), ("b", 2), ("c", 1), ("d", 1)
     ]
+
+
+def test_window_runs_across_days_in_many_batches(spark, scratch):
+    _random_queue_files(spark, scratch, 3, 3, span=3 * 86_400)
+    one = sorted(map(tuple, queue_windows.window_count_runs(spark, scratch, window=6 * 3600, slide=60).collect()))
+    several = sorted(
+        map(tuple, queue_windows.window_count_runs(spark, scratch, window=6 * 3600, slide=60, max_files=1).collect())
+    )
+    assert one == several
+    assert len({r[1].date() for r in one}) >= 3
