@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def inner_join(left: DataFrame, right: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
@@ -19,19 +18,10 @@ def inner_join(left: DataFrame, right: DataFrame, key: str, null_safe: bool = Fa
     return left.join(right, cond, "inner").drop(right[key])
 
 
-# Largest key set that is shipped to every task instead of shuffling both sides.
-BROADCAST_MAX_KEYS = 100_000
-
-
-def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, max_keys: int) -> DataFrame:
+def semi_join_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys``.
 
-    ``max_keys`` is an upper bound on the number of keys that holds by
-    construction (for example ``k`` for the output of a top-k).  Only a set
-    with a bound up to ``BROADCAST_MAX_KEYS`` is broadcast; a larger or
-    unknown set goes through an ordinary shuffled semi-join.
+    Spark chooses the strategy; a caller whose key set is bounded, such as the
+    output of a top-k, can mark it with ``broadcast``.
     """
-    distinct_keys = keys.select(key).distinct()
-    if max_keys <= BROADCAST_MAX_KEYS:
-        distinct_keys = F.broadcast(distinct_keys)
-    return df.join(distinct_keys, key, "left_semi")
+    return df.join(keys, key, "left_semi")

@@ -33,8 +33,3 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
-
-
-def sort_by(df: DataFrame, *order: Column) -> DataFrame:
-    """Global sort: range-partitioned, then sorted within each partition."""
-    return df.orderBy(*order)

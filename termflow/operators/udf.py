@@ -91,7 +91,7 @@ def partial_then_final_sum(df: DataFrame, key: str, value: str, name: str) -> Da
     return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {name} bigint")
 
 
-@udtf(returnType="pos int, token string")
+@udtf(returnType="pos int, token string", useArrow=True)
 class LineTokens:
     """Table function: one row per whitespace token of a line, with its position from 0."""
 

@@ -1,11 +1,10 @@
 """Comma-delimited member tables: schema-on-read scans and a catalog table.
 
 Delimited-table rules (no quoting, ``\\N`` is null, bad integers are null,
-extra fields ignored) are applied by :func:`parse_member_line`.  Spark's CSV
-reader differs on blank lines, empty strings and fractional integers, so the
-catalog table keeps the raw lines (``USING text``) and a view applies the same
-parse on read, which is how a delimited text table with a declared schema
-behaves.  This needs no Hive support in the session.
+extra fields ignored) are applied by :func:`parse_member_line` when files are
+loaded, because Spark's CSV reader differs on blank lines and fractional
+integers.  The catalog table holds the typed rows and is shared by all
+sessions of the application.
 """
 
 from __future__ import annotations
@@ -15,11 +14,9 @@ from pyspark.sql import functions as F
 
 from termflow.functions import parse_int_table, table_text
 from termflow.session import fresh_path
-from termflow.sinks.files import collect_bounded
 from termflow.sources.tables import read_table
 
 MEMBER_TABLE = "member_table"
-MEMBER_LINES_TABLE = "member_table_lines"
 
 
 def parse_member_line(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -51,44 +48,29 @@ FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM member_lines)
 MEMBER_TABLE_SQL = f"SELECT {_MEMBER_FIELDS_SQL} FROM (SELECT string_split(line, ',') AS f FROM member_lines)"
 
 
-# The member view in Spark SQL: the same rules as parse_member_line, resolved
-# against the lines table on every query, so loads are visible at once.
-_MEMBER_VIEW_SQL = r"""
-CREATE OR REPLACE TEMP VIEW {view} AS
-SELECT CASE WHEN get(f, 0) RLIKE '\\A-?[0-9]+(?:\\.[0-9]+)?\\z'
-            THEN try_cast(regexp_extract(get(f, 0), '\\A(-?[0-9]+)', 1) AS INT) END AS id,
-       CASE WHEN get(f, 1) != '\\N' THEN get(f, 1) END AS name
-FROM (SELECT split(line, ',', -1) AS f FROM {lines})
-"""
-
-
 def create_member_table(spark: SparkSession, location: str) -> None:
-    """Drop and recreate the delimited member table ``(id int, name string)``.
+    """Drop and recreate the catalog table ``(id int, name string)``, comma-delimited text at ``location``.
 
-    The lines live in a catalog text table at ``location``; the table users
-    query by name is a view over it that parses each line on read.
+    ``\\N`` stands for null; empty names are written as two quotes, so every row reads back as it was written.
     """
-    spark.sql(f"DROP VIEW IF EXISTS {MEMBER_TABLE}")
-    spark.sql(f"DROP TABLE IF EXISTS {MEMBER_LINES_TABLE}")
+    spark.sql(f"DROP TABLE IF EXISTS {MEMBER_TABLE}")
     spark.sql(
-        f"CREATE TABLE {MEMBER_LINES_TABLE} (line STRING) USING text "
-        f"OPTIONS (lineSep '\\n') LOCATION '{location}'"
+        f"CREATE TABLE {MEMBER_TABLE} (id INT, name STRING) USING csv OPTIONS ("
+        "sep ',', nullValue '\\\\N', lineSep '\\n', "
+        "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+        f"LOCATION '{location}'"
     )
-    spark.sql(_MEMBER_VIEW_SQL.format(view=MEMBER_TABLE, lines=MEMBER_LINES_TABLE))
 
 
-def load_member_file(lines: DataFrame) -> None:
-    """Append the lines of one member file to the table (loading appends)."""
-    lines.select("line").write.insertInto(MEMBER_LINES_TABLE)
+def load_members(lines: DataFrame) -> None:
+    """Append the parsed lines of any number of member files to the table."""
+    parse_member_line(lines).select("id", "name").write.insertInto(MEMBER_TABLE)
 
 
 def load_member_table(spark: SparkSession, data_dir: str) -> int:
-    """Recreate the member table and load every member file into it; returns the row count."""
+    """Recreate the member table and load all member files into it at once; returns the row count."""
     create_member_table(spark, fresh_path(spark, "member-table"))
-    lines = read_table(spark, data_dir, "member_lines")
-    files = sorted(r[0] for r in collect_bounded(lines.select("file_name").distinct(), 100_000))
-    for name in files:
-        load_member_file(lines.where(F.col("file_name") == name))
+    load_members(read_table(spark, data_dir, "member_lines"))
     return spark.table(MEMBER_TABLE).count()
 
 

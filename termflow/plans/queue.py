@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termflow.functions import is_utf8, split_keep_empty, utf8_text
 from termflow.operators.keyed import count_by_key, count_distinct_keys
-from termflow.sinks.files import collect_bounded
+from termflow.sinks.files import rows_for_caller
 from termflow.sources.tables import read_table
 
 SEARCH_TOPIC = "query_log"
@@ -133,7 +133,7 @@ SELECT token, cnt::DOUBLE AS est_cnt FROM c WHERE cnt >= 0.01 * (SELECT sum(cnt)
 def subscription_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribute the caller-held (group, topic) pairs of all subscriptions as a table."""
     subs = read_table(spark, data_dir, "subscriptions").select("group_name", "topic")
-    pairs = [(r.group_name, r.topic) for r in collect_bounded(subs, 1_000_000)]
+    pairs = [(r.group_name, r.topic) for r in rows_for_caller(subs)]
     return spark.createDataFrame(pairs, "group_name string, topic string")
 
 

@@ -23,11 +23,11 @@ from termflow.operators.ordering import top_k, top_k_per_group
 from termflow.operators.udf import grade_letter, partial_then_final_sum, passed_in_arrow
 from termflow.session import fresh_path
 from termflow.sinks.files import (
-    collect_bounded,
     copy_dataset,
     partition_files,
     shared_total,
     write_text_lines,
+    rows_for_caller,
 )
 from termflow.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def class_names_source(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is small by nature (one entry per class); it is gathered on the
     driver, as a caller would hold it, and distributed again.
     """
-    names = [r[0] for r in collect_bounded(_students(spark, data_dir).select("class_name").distinct(), 1_000_000)]
+    names = [r[0] for r in rows_for_caller(_students(spark, data_dir).select("class_name").distinct())]
     return spark.createDataFrame([(n,) for n in names], "class_name string")
 
 
@@ -62,7 +62,7 @@ CLASS_NAMES_SQL = "SELECT DISTINCT class_name FROM students"
 def exams_per_subject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand every row of a small aggregate to the caller: exam rows per subject."""
     counts = count_by_key(_exams(spark, data_dir), "subject")
-    rows = collect_bounded(counts, 1_000_000)
+    rows = list(rows_for_caller(counts))
     return spark.createDataFrame(rows, "subject string, n bigint")
 
 
@@ -373,7 +373,8 @@ def exams_of_busiest_classes(spark: SparkSession, data_dir: str, k: int = 3) ->
     """Exam rows of the ``k`` classes with the most exam rows (ties by class name)."""
     exams = _exams(spark, data_dir)
     busiest = top_k(count_by_key(exams, "class_name"), [F.desc("n"), F.asc("class_name")], k)
-    return semi_join_keys(exams, busiest, "class_name", max_keys=k).select(*exams.columns)
+    # At most k keys.
+    return semi_join_keys(exams, F.broadcast(busiest.select("class_name")), "class_name").select(*exams.columns)
 
 
 EXAMS_OF_BUSIEST_CLASSES_SQL = """

@@ -30,7 +30,7 @@ def distinct_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows sharing ``seq`` are identical copies, so a hash-based distinct over
     the whole row removes them (partially on the map side) without sorting.
     """
-    return _log(spark, data_dir).select("seq", "sent_ts", "line").distinct()
+    return _log(spark, data_dir).select("seq", "line").distinct()
 
 
 def lines_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

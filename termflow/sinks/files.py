@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.session import ship_to_executors
+from termflow.sources.paths import file_system
 
 
-def collect_bounded(df: DataFrame, max_rows: int) -> list[Row]:
-    """All rows of a result known to be small; fails instead of flooding the driver."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; write it to storage instead")
-    return rows
+def rows_for_caller(df: DataFrame) -> Iterator[Row]:
+    """Hand every row to the caller, holding one partition at a time."""
+    return df.toLocalIterator()
 
 
 def write_text_lines(df: DataFrame, folder: str) -> None:
@@ -56,14 +54,6 @@ def copy_dataset(spark: SparkSession, df: DataFrame, target: str, fmt: str = "pa
     return copy.select(*df.columns)
 
 
-def _filesystem(folder: str):
-    import pyarrow.fs as pafs
-
-    if "://" in folder:
-        return pafs.FileSystem.from_uri(folder)
-    return pafs.LocalFileSystem(), folder
-
-
 def partition_files(df: DataFrame, folder: str) -> int:
     """Each partition writes all its rows to one Parquet file of its own in ``folder``.
 
@@ -79,7 +69,7 @@ def partition_files(df: DataFrame, folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
         pid = ctx.partitionId()
-        fs, root = _filesystem(folder)
+        fs, root = file_system(folder)
         fs.create_dir(root, recursive=True)
         final = f"{root}/part-{pid:05d}.parquet"
         tmp = f"{root}/_tmp-{pid:05d}-{ctx.attemptNumber()}-{ctx.taskAttemptId()}.parquet"

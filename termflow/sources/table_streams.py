@@ -13,8 +13,8 @@ replay any offset range exactly, which is what checkpointed restarts need.
 
 ``table_log``
     Treats the table as an append-only log, like a message-queue partition:
-    the offset of a row is its position in file-name and row order.  A batch
-    never takes more than ``maxRowsPerBatch`` rows.
+    the offset of a row is its position in the order in which files were first
+    seen, and within its file.  A batch never takes more than ``maxRowsPerBatch`` rows.
 
 Register them with :func:`register_table_streams` before use.
 """
@@ -28,29 +28,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from termflow.session import fresh_path
+from termflow.sources import paths
+from termflow.sources.paths import file_system
+
+# Sequence numbers that one task of ``seq_range`` covers at most.
+SEQS_PER_PARTITION = 1_000_000
+
 
 def _parquet_files(path: str) -> list[str]:
     import pyarrow.fs as pafs
 
-    fs, root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.File:
+    fs, root = file_system(path)
+    if fs.get_file_info(root).type == pafs.FileType.File:
         return [path]
-    selector = pafs.FileSelector(root, recursive=True)
-    names = [
-        f.path
-        for f in fs.get_file_info(selector)
-        if f.type == pafs.FileType.File
-        and not os.path.basename(f.path).startswith(("_", "."))
-    ]
-    prefix = path[: len(path) - len(root)] if "://" in path else ""
-    return sorted(prefix + n for n in names)
+    prefix = path.rstrip("/")
+    return sorted(
+        f"{prefix}{f.path.removeprefix(root.rstrip('/'))}"
+        for f in fs.get_file_info(pafs.FileSelector(root, recursive=True))
+        if f.type == pafs.FileType.File and not os.path.basename(f.path).startswith(("_", "."))
+    )
 
 
 def _open(path: str):
     import pyarrow.parquet as pq
 
-    return pq.ParquetFile(path)
+    fs, root = file_system(path)
+    return pq.ParquetFile(root, filesystem=fs)
 
 
 def _microsecond_schema(schema):
@@ -127,27 +131,32 @@ class SeqRangeReader(DataSourceStreamReader):
         span = b - a
         if span <= 0:
             return []
-        n = min(self.num_partitions, span)
+        n = min(max(self.num_partitions, -(-span // SEQS_PER_PARTITION)), span)
         cuts = [a + (span * i) // n for i in range(n + 1)]
         return [_Range(files, self.column, cuts[i], cuts[i + 1]) for i in range(n)]
 
     def read(self, partition: _Range) -> Iterator:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        dataset = ds.dataset(partition.files, format="parquet")
-        col = ds.field(partition.column)
-        table = dataset.to_table(filter=(col > partition.low) & (col <= partition.high))
-        if table.num_rows == 0:
-            return
-        # Copies share the sequence number; deliver the first row of each.
-        order = pc.sort_indices(table, sort_keys=[(partition.column, "ascending")])
-        table = table.take(order)
         import numpy as np
-
-        seqs = table.column(partition.column).to_numpy()
-        first = np.concatenate([[True], seqs[1:] != seqs[:-1]])
-        yield from _to_microseconds(table.filter(first)).to_batches()
+        import pyarrow as pa
+
+        # Copies share the sequence number; the first row of each is delivered.
+        seen = np.zeros(partition.high - partition.low, bool)
+        for name in partition.files:
+            file = _open(name)
+            column = file.schema_arrow.get_field_index(partition.column)
+            groups = []
+            for i in range(file.num_row_groups):
+                stats = file.metadata.row_group(i).column(column).statistics
+                if stats.max > partition.low and stats.min <= partition.high:
+                    groups.append(i)
+            for batch in file.iter_batches(row_groups=groups) if groups else ():
+                seqs = batch.column(column).to_numpy(zero_copy_only=False)
+                rows = np.flatnonzero((seqs > partition.low) & (seqs <= partition.high))
+                places, first = np.unique((seqs[rows] - partition.low - 1).astype(np.int64), return_index=True)
+                new = ~seen[places]
+                seen[places] = True
+                kept = pa.Table.from_batches([batch]).take(np.sort(rows[first[new]]))
+                yield from _to_microseconds(kept).to_batches()
 
     def commit(self, end: dict) -> None:
         self.cursor = int(end["seq"])
@@ -180,19 +189,45 @@ class _Slice(InputPartition):
 
 
 class TableLogReader(DataSourceStreamReader):
-    """Offsets are ``{"row": n}``: the first n rows of the log were delivered."""
+    """Offsets are ``{"row": n}``: the first n rows of the log were delivered.
+
+    The order of files is kept in the folder ``file_list``: files are written
+    down when they are first seen, so one that arrives later follows all
+    earlier ones whatever its name, also after a restart.
+    """
 
-    def __init__(self, path: str, max_rows: int, partition_rows: int):
+    def __init__(self, path: str, max_rows: int, partition_rows: int, file_list: str):
         self.path = path
+        self.file_list = file_list
         self.max_rows = max_rows
         self.partition_rows = max(1, partition_rows)
         self.cursor: int | None = None
         self._groups: list[tuple[str, int, int]] = []
         self._seen: set[str] = set()
 
+    def _ordered_files(self) -> list[str]:
+        import json
+
+        import pyarrow.fs as pafs
+
+        fs, root = file_system(self.file_list)
+        fs.create_dir(root, recursive=True)
+        lists = sorted(f.path for f in fs.get_file_info(pafs.FileSelector(root)) if f.path.endswith(".json"))
+        known = []
+        for path in lists:
+            with fs.open_input_stream(path) as stream:
+                known += json.loads(stream.read())
+        new = sorted(set(_parquet_files(self.path)) - set(known))
+        if new:
+            # Under another name until it is complete.
+            name = f"{root}/{len(lists):09d}"
+            with fs.open_output_stream(f"{name}.part") as stream:
+                stream.write(json.dumps(new).encode())
+            fs.move(f"{name}.part", f"{name}.json")
+        return known + new
+
     def _index(self) -> list[tuple[str, int, int]]:
-        # Files are appended in name order; only new files are opened.
-        for f in _parquet_files(self.path):
+        for f in self._ordered_files():
             if f in self._seen:
                 continue
             meta = _open(f).metadata
@@ -243,7 +278,7 @@ class TableLogReader(DataSourceStreamReader):
 
 
 class TableLogSource(DataSource):
-    """Options: ``path``, ``maxRowsPerBatch``, ``partitionRows``."""
+    """Options: ``path``, ``fileList``, ``maxRowsPerBatch``, ``partitionRows``."""
 
     @classmethod
     def name(cls) -> str:
@@ -257,6 +292,7 @@ class TableLogSource(DataSource):
             self.options["path"],
             int(self.options.get("maxRowsPerBatch", "0")),
             int(self.options.get("partitionRows", "50000")),
+            self.options["fileList"],
         )
 
 
@@ -269,6 +305,7 @@ def register_table_streams(spark: SparkSession) -> None:
     # The planning process of a Python source does not see files added with
     # addPyFile, so the source classes travel by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(paths)
     spark.dataSource.register(SeqRangeSource)
     spark.dataSource.register(TableLogSource)
 
@@ -291,12 +328,19 @@ def seq_range_stream(
     )
 
 
-def table_log_stream(spark: SparkSession, path: str, max_rows_per_batch: int = 0) -> DataFrame:
-    """The table at ``path`` as an append-only log, at most ``max_rows_per_batch`` rows per batch."""
+def table_log_stream(
+    spark: SparkSession, path: str, max_rows_per_batch: int = 0, file_list: str | None = None
+) -> DataFrame:
+    """The table at ``path`` as an append-only log, at most ``max_rows_per_batch`` rows per batch.
+
+    ``file_list`` is the folder that keeps the order of files; a job that is
+    started again from its checkpoint must name the same one.
+    """
     register_table_streams(spark)
     return (
         spark.readStream.format("table_log")
         .option("path", path)
+        .option("fileList", file_list or fresh_path(spark, "file-list"))
         .option("maxRowsPerBatch", str(max_rows_per_batch))
         .load()
     )

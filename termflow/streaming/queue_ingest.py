@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from termflow.functions import is_utf8, utf8_text
 from termflow.session import fresh_path
-from termflow.sinks.files import collect_bounded
 from termflow.sources.table_streams import table_log_stream
 from termflow.sources.tables import read_table, read_table_stream, table_path
 from termflow.streaming.runner import (
@@ -33,13 +32,18 @@ MAX_MESSAGES_PER_BATCH = 100_000
 
 LANDED_SCHEMA = (
     "msg_id string, tag string, msg_key string, line string, queue_id int, queue_offset bigint, "
-    "born_ts timestamp, store_ts timestamp"
+    "born_ts timestamp, store_ts timestamp, day int"
 )
 
 
-def queue_stream(spark: SparkSession, path: str, max_rows_per_batch: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:
-    """The queue table at ``path`` as a stream of at most ``max_rows_per_batch`` rows per batch."""
-    return table_log_stream(spark, path, max_rows_per_batch)
+def queue_stream(
+    spark: SparkSession, path: str, max_rows_per_batch: int = MAX_MESSAGES_PER_BATCH, work: str | None = None
+) -> DataFrame:
+    """The queue table at ``path`` as a stream of at most ``max_rows_per_batch`` rows per batch.
+
+    ``work`` is the folder of the job that reads it, which keeps the order of files.
+    """
+    return table_log_stream(spark, path, max_rows_per_batch, work and f"{work}/files")
 
 
 def land_topic(
@@ -56,7 +60,8 @@ def land_topic(
     by an earlier batch is not landed again.  ``max_rows_per_batch`` is the
     source's cap (0 for none): with a cap, the batch's message ids are a
     bounded set that is broadcast to find the ids seen before, so earlier
-    output is scanned (message id column only) but never shuffled.
+    output of the same send days is scanned (message id column only) but never
+    shuffled.
     Returns the landing and quarantine folders (one sub-folder per batch,
     replaced on replay).
     """
@@ -65,16 +70,21 @@ def land_topic(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = (
-            read_batches(spark, landed, LANDED_SCHEMA, before=batch_id)
-            .select("msg_id")
-            .unionByName(read_batches(spark, quarantine, "msg_id string", before=batch_id).select("msg_id"))
-        )
         candidates = (
             batch.where(F.col("topic") == topic)
             .withColumn("_first", F.row_number().over(first))
             .where(F.col("_first") == 1)
             .drop("_first")
+            .withColumn("day", F.coalesce(F.unix_date(F.to_date("born_ts")), F.lit(0)))
+        )
+        # A few days at most; a redelivery keeps the send time of its message.
+        days = [r.day for r in candidates.select("day").distinct().collect()]
+        earlier = (
+            read_batches(spark, landed, LANDED_SCHEMA, before=batch_id)
+            .select("msg_id", "day")
+            .unionByName(read_batches(spark, quarantine, "msg_id string, day int", before=batch_id).select("msg_id", "day"))
+            .where(F.col("day").isin(days))
+            .select("msg_id")
         )
         ids = candidates.select("msg_id")
         if max_rows_per_batch > 0:
@@ -88,12 +98,13 @@ def land_topic(
             write_batch(
                 chosen.where(good).select(
                     "msg_id", "tag", "msg_key", utf8_text("body").alias("line"),
-                    "queue_id", "queue_offset", "born_ts", "store_ts",
+                    "queue_id", "queue_offset", "born_ts", "store_ts", "day",
                 ),
                 landed,
                 batch_id,
+                ["day"],
             )
-            write_batch(chosen.where(~good), quarantine, batch_id)
+            write_batch(chosen.where(~good), quarantine, batch_id, ["day"])
         finally:
             chosen.unpersist()
 
@@ -104,22 +115,22 @@ def land_topic(
     return landed, quarantine
 
 
-def landed_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_search_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Land the search topic from its first offset, 100,000 messages per batch at most."""
-    work = fresh_path(spark, "queue-landing")
-    stream = queue_stream(spark, table_path(data_dir, "queue_messages"), MAX_MESSAGES_PER_BATCH)
+    work = work or fresh_path(spark, "queue-landing")
+    stream = queue_stream(spark, table_path(data_dir, "queue_messages"), MAX_MESSAGES_PER_BATCH, work)
     landed, _ = land_topic(spark, stream, work, max_rows_per_batch=MAX_MESSAGES_PER_BATCH)
-    return read_batches(spark, landed, LANDED_SCHEMA).drop("batch_id")
+    return read_batches(spark, landed, LANDED_SCHEMA).drop("batch_id", "day")
 
 
-def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:
+def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX_MESSAGES_PER_BATCH, work: str | None = None) -> DataFrame:
     """Running count of rows per topic, taking at most ``max_rows`` rows per micro-batch.
 
     Spark keeps the count per topic as streaming state (partially aggregated
     per batch); each batch logs the topics it changed.
     """
-    work = fresh_path(spark, "queue-topic-counts")
-    counts = queue_stream(spark, table_path(data_dir, "queue_messages"), max_rows).groupBy("topic").agg(
+    work = work or fresh_path(spark, "queue-topic-counts")
+    counts = queue_stream(spark, table_path(data_dir, "queue_messages"), max_rows, work).groupBy("topic").agg(
         F.count(F.lit(1)).alias("n")
     )
     out = f"{work}/counts"
@@ -146,31 +157,27 @@ def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataF
     )
     listed = (F.col("tag") != "") & F.coalesce(F.array_contains("tags", F.col("tag")), F.lit(False))
     cond = (F.col("topic") == F.col("sub_topic")) & (F.col("all_tags") | listed)
-    return messages.join(F.broadcast(subs), cond).select("group_name", "msg_id", "topic", "tag")
+    return messages.join(subs, cond).select("group_name", "msg_id", "topic", "tag")
 
 
-def routed_messages(spark: SparkSession, data_dir: str, max_subscriptions: int = 10_000) -> DataFrame:
+def routed_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Route queue messages to consumer groups by topic and tag filter, as a stream.
-
-    The subscription table is configuration; it is broadcast after checking
-    that it holds at most ``max_subscriptions`` rows.
-    """
+"""
     subs = read_table(spark, data_dir, "subscriptions")
-    collect_bounded(subs.select("group_name"), max_subscriptions)
-    work = fresh_path(spark, "queue-routing")
+    work = work or fresh_path(spark, "queue-routing")
     stream = read_table_stream(spark, data_dir, "queue_messages").dropDuplicates(["msg_id"])
     routed = subscription_matches(stream, subs)
     run_available(routed.writeStream.format("parquet").option("path", f"{work}/routed"), f"{work}/checkpoint")
     return spark.read.schema("group_name string, msg_id string, topic string, tag string").parquet(f"{work}/routed")
 
 
-def clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicks_table(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each micro-batch: keep click messages with a UTF-8 body, decode them and append them to a table.
 
     The file sink commits each batch in its log, so a replayed batch adds no
     rows twice; deduplication state keeps one row per message id.
     """
-    work = fresh_path(spark, "queue-clicks")
+    work = work or fresh_path(spark, "queue-clicks")
     stream = read_table_stream(spark, data_dir, "queue_messages")
 
     def clicks(batch: DataFrame) -> DataFrame:

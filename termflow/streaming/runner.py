@@ -53,7 +53,6 @@ def run_until_drained(
     checkpoint: str,
     capped: bool = False,
     restart_each_batch: bool = False,
-    max_runs: int = 1_000_000,
 ) -> int:
     """Process everything the source has, resuming from ``checkpoint``; returns the number of starts.
 
@@ -69,12 +68,11 @@ def run_until_drained(
         run_all_batches(build(), checkpoint)
         return 1
     runs = 0
-    while runs < max_runs:
+    while True:
         query = run_available(build(), checkpoint)
         runs += 1
         if not any(_rows_of(p) > 0 for p in query.recentProgress):
-            break
-    return runs
+            return runs
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:

@@ -123,7 +123,7 @@ def _search_stream(spark: SparkSession, data_dir: str, max_files: int | None = N
 
 
 def batch_interval_counts(
-    spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS, max_seqs: int = 0
+    spark: SparkSession, data_dir: str, interval: int = SLIDE_SECONDS, max_seqs: int = 0, work: str | None = None
 ) -> DataFrame:
     """Token counts per ``interval``-second batch of send time, from a stream of captures.
 
@@ -131,7 +131,7 @@ def batch_interval_counts(
     delivers every ``seq`` once; ``max_seqs`` caps the sequence numbers per
     micro-batch (0: everything available in one batch).
     """
-    job = PaneJob(spark, fresh_path(spark, "search-batch-counts"), slide=interval, window=interval)
+    job = PaneJob(spark, work or fresh_path(spark, "search-batch-counts"), slide=interval, window=interval)
     captures = seq_range_stream(spark, table_path(data_dir, "search_log"), "seq", max_seqs)
     job.run(capture_tokens(captures, deduplicate=False), lambda *_: None, capped=max_seqs > 0)
     return (
@@ -142,9 +142,9 @@ def batch_interval_counts(
     )
 
 
-def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
     """Occurrences of every token in every 20 s window sliding by 5 s that holds it."""
-    job = PaneJob(spark, fresh_path(spark, "search-window-counts"))
+    job = PaneJob(spark, work or fresh_path(spark, "search-window-counts"))
     out = f"{job.work}/counts"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
@@ -157,9 +157,9 @@ def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | Non
 
 
 def _window_top(
-    spark: SparkSession, tokens: DataFrame, label: str, k: int, key_name: str, print_rows: int
+    spark: SparkSession, tokens: DataFrame, label: str, k: int, key_name: str, print_rows: bool, work: str | None
 ) -> DataFrame:
-    job = PaneJob(spark, fresh_path(spark, label))
+    job = PaneJob(spark, work or fresh_path(spark, label))
     out = f"{job.work}/top"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
@@ -168,7 +168,8 @@ def _window_top(
         write_batch(top.select(job.window_end(), "rnk", F.col("token").alias(key_name), "cnt"), out, batch_id)
         if print_rows:
             changed = read_batch(spark, out, batch_id, f"window_end timestamp, rnk int, {key_name} string, cnt bigint")
-            changed.orderBy(F.desc("window_end"), "rnk").show(print_rows, truncate=False)
+            for row in changed.orderBy("window_end", "rnk").toLocalIterator():
+                print(*row)
 
     job.run(tokens, on_batch)
     log = read_batches(spark, out, f"window_end timestamp, rnk int, {key_name} string, cnt bigint")
@@ -176,35 +177,36 @@ def _window_top(
 
 
 def window_top_tokens(
-    spark: SparkSession, data_dir: str, k: int = 3, print_rows: int = 12, max_files: int | None = None
+    spark: SparkSession, data_dir: str, k: int = 3, print_rows: bool = True, max_files: int | None = None, work: str | None = None
 ) -> DataFrame:
     """Hot search terms: the ``k`` commonest tokens of every 20 s window sliding by 5 s.
 
     Prints the top tokens of the windows each micro-batch changes.
     """
     tokens = capture_tokens(_search_stream(spark, data_dir, max_files))
-    return _window_top(spark, tokens, "search-window-top", k, "token", print_rows)
+    return _window_top(spark, tokens, "search-window-top", k, "token", print_rows, work)
 
 
-def window_top_terms(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def window_top_terms(spark: SparkSession, data_dir: str, k: int = 3, work: str | None = None) -> DataFrame:
     """The ``k`` commonest search terms (field 1 of each line) per 20 s window sliding by 5 s."""
     tokens = capture_terms(_search_stream(spark, data_dir))
-    return _window_top(spark, tokens, "search-window-terms", k, "term", 0)
+    return _window_top(spark, tokens, "search-window-terms", k, "term", False, work)
 
 
 WINDOW_REPORT_SQL = f"""
 SELECT window_end, rnk, item, `count`, window_total FROM (
-  SELECT window_end, item, `count`,
-         CAST(row_number() OVER (PARTITION BY window_end ORDER BY `count` DESC, item) AS INT) AS rnk,
-         sum(`count`) OVER (PARTITION BY window_end) AS window_total
-  FROM {WINDOW_TABLE})
-WHERE rnk <= 3
+  SELECT * FROM (
+    SELECT window_end, item, `count`,
+           CAST(row_number() OVER (PARTITION BY window_end ORDER BY `count` DESC, item) AS INT) AS rnk
+    FROM {WINDOW_TABLE})
+  WHERE rnk <= 3)
+JOIN (SELECT window_end, sum(`count`) AS window_total FROM {WINDOW_TABLE} GROUP BY window_end) USING (window_end)
 """
 
 
-def window_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_sql_report(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per 20 s window sliding by 5 s: the window's (item, count) table as a view, total and top three by SQL."""
-    job = PaneJob(spark, fresh_path(spark, "search-window-report"))
+    job = PaneJob(spark, work or fresh_path(spark, "search-window-report"))
     out = f"{job.work}/report"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
@@ -221,9 +223,9 @@ def window_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(log, ["window_end", "rnk"], single_batch=len(batch_ids(spark, out)) <= 1).select("window_end", "rnk", "item", "count", "window_total")
 
 
-def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
     """Number of different tokens in every 20 s window sliding by 5 s that holds one."""
-    job = PaneJob(spark, fresh_path(spark, "search-window-distinct"))
+    job = PaneJob(spark, work or fresh_path(spark, "search-window-distinct"))
     out = f"{job.work}/distinct"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
@@ -236,12 +238,12 @@ def window_distinct_tokens(spark: SparkSession, data_dir: str, max_files: int |
     return latest_per_key(log, ["window_end"], single_batch=len(batch_ids(spark, out)) <= 1)
 
 
-def window_token_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def window_token_totals(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
     """Tokens in every 20 s window sliding by 5 s, from the first to the last non-empty one.
 
     Windows without tokens in between get a null total.
     """
-    job = PaneJob(spark, fresh_path(spark, "search-window-total"))
+    job = PaneJob(spark, work or fresh_path(spark, "search-window-total"))
     out = f"{job.work}/total"
 
     def on_batch(spark: SparkSession, touched: DataFrame, batch_id: int) -> None:

@@ -39,7 +39,7 @@ def test_native_jobs_have_no_python_operators(spark, sf_small, capsys, job):
 
 def test_scans_read_only_needed_columns(spark, sf_small, capsys):
     plan = plan_of(search.term_reach(spark, sf_small), capsys)
-    assert "ReadSchema: struct<seq:bigint,sent_ts:timestamp,line:string>" in plan
+    assert "ReadSchema: struct<seq:bigint,line:string>" in plan
     plan = plan_of(school.students_with_exams(spark, sf_small), capsys)
     assert "ReadSchema: struct<score_id:bigint,student_id:bigint,score:int>" in plan
     assert "PushedFilters: [IsNotNull(student_id)]" in plan

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
-from termflow.streaming import queue_windows, running, search_windows
+from termflow.streaming import queue_ingest, queue_windows, running, search_windows
 
 UTC = datetime.timezone.utc
 T0 = datetime.datetime(2024, 1, 1, tzinfo=UTC)
@@ -48,7 +49,7 @@ def _by_end(rows, value):
 
 
 def test_window_top_tokens(spark, captures):
-    rows = search_windows.window_top_tokens(spark, captures, print_rows=0).collect()
+    rows = search_windows.window_top_tokens(spark, captures, print_rows=False).collect()
     got = _by_end(rows, lambda r: (r["rnk"], r["token"], r["cnt"]))
     assert got[5] == [(1, "a", 2), (2, "b", 1)]
     assert got[10] == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
@@ -74,8 +75,8 @@ def test_window_distinct(spark, captures):
 
 def test_late_rows_in_a_later_batch_update_their_windows(spark, scratch):
     write_search_log(spark, scratch, [CAPTURES, LATE])
-    one_pass = search_windows.window_top_tokens(spark, scratch, print_rows=0).collect()
-    two_batches = search_windows.window_top_tokens(spark, scratch, print_rows=0, max_files=1).collect()
+    one_pass = search_windows.window_top_tokens(spark, scratch, print_rows=False).collect()
+    two_batches = search_windows.window_top_tokens(spark, scratch, print_rows=False, max_files=1).collect()
     assert sorted(map(tuple, one_pass)) == sorted(map(tuple, two_batches))
     got = _by_end(two_batches, lambda r: (r["rnk"], r["token"], r["cnt"]))
     assert got[5] == [(1, "a", 2), (2, "b", 1), (3, "e", 1)]
@@ -142,7 +143,6 @@ def test_batch_interval_counts_in_capped_batches(spark, captures):
 
 
 def test_landing_keeps_first_delivery_across_batches(spark, scratch):
-    from termflow.streaming import queue_ingest
 
     # Made-up envelopes: m1 redelivered in the same batch and again later, m2
     # copied, m3 not UTF-8, m4 on another topic.
@@ -176,7 +176,7 @@ def test_landing_keeps_first_delivery_across_batches(spark, scratch):
 
 def test_empty_inputs_give_empty_results(spark, scratch):
     write_search_log(spark, scratch, [[]])
-    assert search_windows.window_top_tokens(spark, scratch, print_rows=0).count() == 0
+    assert search_windows.window_top_tokens(spark, scratch, print_rows=False).count() == 0
     assert search_windows.window_token_totals(spark, scratch).count() == 0
     assert search_windows.batch_interval_counts(spark, scratch).count() == 0
     write_queue(spark, scratch, [])
@@ -300,3 +300,44 @@ def test_window_runs_across_days_in_many_batches(spark, scratch):
     )
     assert one == several
     assert len({r[1].date() for r in one}) >= 3
+
+
+def test_restarted_jobs_take_up_new_files_and_publish_nothing_twice(spark, scratch):
+    # Made-up messages; the second file sorts before the first and is far later in time.
+    def put(name: str, ids: range, hour: int) -> None:
+        rows = [
+            (f"m{i}", "query_log", "TagA", "k", bytearray(b"u term"), 0, i, at(hour * 3600 + i), at(hour * 3600 + i), 0)
+            for i in ids
+        ]
+        schema = (
+            "msg_id string, topic string, tag string, msg_key string, body binary, queue_id int, "
+            "queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int"
+        )
+        pq.write_table(
+            spark.createDataFrame(rows, schema).toArrow(), os.path.join(scratch, "queue_messages.parquet", name)
+        )
+
+    os.makedirs(os.path.join(scratch, "queue_messages.parquet"))
+    landing, digest, state = (f"file:{scratch}/{name}" for name in ("landing", "digest", "state"))
+    topic = os.path.join(scratch, "topic")
+
+    def run() -> tuple:
+        landed = queue_ingest.landed_search_messages(spark, scratch, work=landing)
+        published = queue_windows.publish_window_digest(
+            spark, scratch, window=20, slide=5, work=digest, topic_folder=topic
+        )
+        keys = running.key_state_counts(spark, scratch, work=state)
+        return sorted(r.msg_id for r in landed.collect()), published.count(), keys.first()["n"]
+
+    put("b.parquet", range(3), 0)
+    assert run()[0] == ["m0", "m1", "m2"]
+    put("a.parquet", range(3, 6), 1)
+    ids, windows, total = run()
+    assert ids == [f"m{i}" for i in range(6)]
+    assert total == 6
+    # Both messages of every window from the first to the last are in the topic itself, once.
+    messages = spark.read.parquet(topic)
+    assert messages.count() == windows == messages.select("window_end", "kind").distinct().count()
+    assert windows >= 2 * 3600 // 5
+    assert run() == (ids, windows, total)
+    assert spark.read.parquet(topic).count() == windows
