@@ -9,9 +9,11 @@
    only, never the result.
 3. Sets that share one of their very first tokens are compared with the
    smallest of them.  Links found so partition similar sets into groups.
-4. The matrix holds the union of offered tokens of every group.  A set whose
-   overlap with another group stays below the bound has no partner there; only
-   groups that qualify are opened and their members compared.
+4. The matrix holds the union of offered tokens of every group, by set size.
+   A set whose overlap with another group stays below the bound has no partner
+   of like size there.  Where it qualifies, the set is first compared with one
+   member, which joins most groups that belong together; then the groups that
+   still differ are opened and all their members compared.
 5. All links together give the components.
 
 Every comparison is exact, on the full sets.  Defined results for odd input: a
@@ -39,7 +41,7 @@ from termflow.sources.tables import read_table
 SHARED = 3
 # Tokens by which sets are first brought together.
 LEADING = 3
-SAMPLED_TEXTS = 4000
+SAMPLED_TEXTS = 16_000
 FREQUENT_IN_SAMPLE = 3
 
 
@@ -127,6 +129,37 @@ def _alike_in_size(a: str, b: str, percent: int) -> F.Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _grouped(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Offered tokens with the group of their set and a band of sizes.
+
+    Linked sets lie in the same band or in neighbouring ones.
+    """
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent))).cast("int")
+    return shared.join(groups, "id", "left").select(
+        "token", "id", "needed", band.alias("band"), F.coalesce("component", "id").alias("group")
+    )
+
+
+def _qualified(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Sets and the bands of other groups that share enough offered tokens with them.
+
+    ``nearest`` is the smallest member that has one of the shared tokens.
+    """
+    grouped = _grouped(shared, groups, percent)
+    matrix = grouped.groupBy("token", "band", F.col("group").alias("other")).agg(
+        F.min("needed").alias("least_needed"), F.min("id").alias("nearest")
+    )
+    asked = grouped.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+    return (
+        asked.join(matrix, ["token", "band"])
+        .where("other < group")
+        .groupBy("id", "needed", "other", "band")
+        .agg(F.count("*").alias("overlap"), F.min("least_needed").alias("least_needed"), F.min("nearest").alias("nearest"))
+        .where(F.col("overlap") >= F.least("needed", "least_needed"))
+        .select("id", "other", "band", "nearest")
+    )
+
+
 def near_components(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -155,23 +188,14 @@ def near_components(
     near = first.join(size_of, "b").where(_alike_in_size("n_shingles", "other", percent)).select(F.col("id").alias("a"), "b")
     links = landed(_linked(near, full, percent), "near-links")
     groups = landed(components(links), "near-groups")
+    probed = _qualified(shared, groups, percent).select(F.col("id").alias("a"), F.col("nearest").alias("b"))
+    links = landed(links.unionByName(_linked(probed.distinct(), full, percent)), "near-links")
+    groups = landed(components(links), "near-groups")
 
-    grouped = shared.join(groups, "id", "left").select(
-        "token", "id", "n_shingles", "needed", F.coalesce("component", "id").alias("group")
-    )
-    matrix = grouped.groupBy("token", F.col("group").alias("other")).agg(F.min("needed").alias("least_needed"))
-    qualified = (
-        grouped.join(matrix, "token")
-        .where("other < group")
-        .groupBy("id", "n_shingles", "needed", "other")
-        .agg(F.count("*").alias("overlap"), F.min("least_needed").alias("least_needed"))
-        .where(F.col("overlap") >= F.least("needed", "least_needed"))
-        .select("id", "n_shingles", "other")
-    )
-    members = grouped.select(F.col("id").alias("b"), F.col("n_shingles").alias("size"), F.col("group").alias("other")).distinct()
-    opened = qualified.join(members, "other").where(_alike_in_size("n_shingles", "size", percent))
-    more = _linked(opened.select(F.col("id").alias("a"), "b"), full, percent)
-    joined = components(links.unionByName(more))
+    qualified = landed(_qualified(shared, groups, percent), "open-groups")
+    members = _grouped(shared, groups, percent).select(F.col("id").alias("b"), "band", F.col("group").alias("other")).distinct()
+    opened = qualified.join(members, ["other", "band"]).select(F.col("id").alias("a"), "b")
+    joined = components(links.unionByName(_linked(opened, full, percent)))
 
     found = own.join(joined, F.col("set_id") == F.col("id"), "left").select("set_key", F.coalesce("component", "set_id").alias("component_id"))
     return offered.select("id", "n_shingles", "set_key").join(found, "set_key", "left").select(

@@ -4,8 +4,8 @@ Every 50-byte window of a text is represented by its anchor: the 16 bytes in
 it whose hash is least.  Equal windows have equal anchors, so it is enough to
 look at the suffixes that start at anchors, about one in nineteen.
 
-1. Suffixes are range-partitioned by their leading bytes, with splitters that
-   Spark samples, and sorted in their bucket.  An anchor whose whole
+1. Suffixes are range-partitioned by their leading bytes, with splitters taken
+   from a sample of documents, and sorted in their bucket.  An anchor whose whole
    surroundings an earlier document has is decided at once; one that meets
    only one text around it needs no comparison.
 2. The rest, mostly the ends of repeated passages, bring their surroundings
@@ -44,6 +44,14 @@ ANCHOR = 16
 REACH = LENGTH - ANCHOR + 1
 # Surroundings of one anchor that one bucket compares.
 CROWD = 50_000
+# Text taken at once; its arrays of numbers then stay in the processor's cache.
+SLICE_BYTES = 1 << 20
+# Documents whose suffixes choose the splitters, and suffixes taken from each slice of them.
+SAMPLED_TEXTS = 2000
+SAMPLED_LEADS = 2000
+# Small buckets even out over the partitions they are dealt to.
+BUCKETS_PER_PARTITION = 16
+PIECES_AT_ONCE = 50_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,26 +111,46 @@ def anchors(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Leading bytes that part the suffixes of a small sample of documents evenly."""
+
+    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, raw, offsets in text_slices(batch.column(1), SLICE_BYTES):
+                found = anchors(raw, offsets)["lead"]
+                yield pa.RecordBatch.from_arrays([pa.array(found[:: 1 + len(found) // SAMPLED_LEADS])], names=["lead"])
+
+    share = min(1.0, SAMPLED_TEXTS / max(1, docs.count()))
+    picked = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < (1 << 20) * share)
+    found = np.sort(picked.mapInArrow(leads, "lead bigint").toPandas()["lead"].to_numpy(np.int64))
+    return np.unique(found[np.linspace(0, len(found) - 1, buckets + 1).astype(int)[1:-1]]) if len(found) else found
+
+
 def _anchor_rows(docs: DataFrame) -> DataFrame:
+    """Every anchor with the bucket that its suffix belongs to."""
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = _splitters(docs, buckets)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, raw, offsets in text_slices(batch.column(1)):
+            for begin, raw, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 found = anchors(raw, offsets)
                 ids = batch.column(0).take(pa.array(begin + found["row"]))
                 # First window and number of windows share one number.
                 at = found["first"] << 8 | found["windows"]
-                columns = [ids, pa.array(at), *(pa.array(found[name]) for name in ("lead", "next", "around"))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "lead", "next", "around"])
+                bucket = np.searchsorted(splitters, found["lead"], "right").astype(np.int32)
+                columns = [ids, pa.array(at), pa.array(bucket), *(pa.array(found[name]) for name in ("lead", "next", "around"))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "bucket", "lead", "next", "around"])
 
-    return docs.mapInArrow(find, "id bigint, at bigint, lead bigint, next bigint, around bigint")
+    return docs.mapInArrow(find, "id bigint, at bigint, bucket int, lead bigint, next bigint, around bigint")
 
 
 def _decided(rows: DataFrame) -> DataFrame:
     """Anchors whose surroundings an earlier document has (``lead`` is null), and those to compare."""
-    same_anchor = Window.partitionBy("lead", "next")
-    same_text = Window.partitionBy("lead", "next", "around")
+    same_anchor = Window.partitionBy("bucket", "lead", "next")
+    same_text = Window.partitionBy("bucket", "lead", "next", "around")
     judged = (
-        rows.repartitionByRange("lead", "next")
+        rows.repartition("bucket")
         .withColumn("earliest", F.min("id").over(same_text))
         .withColumn("several", (F.min("around").over(same_anchor) != F.max("around").over(same_anchor)) & (F.min("id").over(same_anchor) != F.max("id").over(same_anchor)))
     )
@@ -138,15 +166,22 @@ def _surroundings(open_anchors: DataFrame, docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                text = batch.column(1)[i].as_buffer()
-                at, lead, following = batch.column(2)[i].values.flatten()
-                place = at.to_numpy()
+            texts = batch.column(1).cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            begins = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts)]
+            raw = np.frombuffer(data, np.uint8)
+            row = np.repeat(np.arange(len(texts)), batch.column(2).value_lengths().to_numpy())
+            at, lead, following = batch.column(2).flatten().flatten()
+            for some in range(0, len(row), PIECES_AT_ONCE):
+                part = slice(some, some + PIECES_AT_ONCE)
+                place, owner = at.to_numpy()[part], row[part]
                 first, size = place >> 8, (place & 255) + LENGTH - 1
-                pieces = [text[a : a + n] for a, n in zip(first.tolist(), size.tolist(), strict=True)]
-                ids = batch.column(0).take(pa.array(np.full(len(first), i)))
+                ends = np.cumsum(size)
+                taken = raw[np.repeat(begins[owner] + first - (ends - size), size) + np.arange(ends[-1])]
+                limits = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32))
+                pieces = pa.Array.from_buffers(pa.binary(), len(size), [None, limits, pa.py_buffer(taken)])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(first), lead, following, pa.array([p.to_pybytes() for p in pieces], pa.binary())],
+                    [batch.column(0).take(pa.array(owner)), pa.array(first), lead[part], following[part], pieces],
                     names=["id", "first", "lead", "next", "around"],
                 )
 
@@ -177,12 +212,13 @@ def multikey_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _earlier_windows(ids: np.ndarray, first: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _earlier_windows(ids: np.ndarray, first: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(id, start)`` of the windows that a smaller id has as well."""
-    raw = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    limits = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2], np.uint8)[limits[0] : limits[-1]]
+    sizes = np.diff(limits).astype(np.int64)
     windows = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(texts)), windows)
+    owner = np.repeat(np.arange(len(sizes)), windows)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = (np.cumsum(sizes) - sizes)[owner] + place
     word = leading_words(raw)
@@ -203,7 +239,7 @@ def _compare_buckets(around: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(table: pa.Table) -> pa.RecordBatch:
             ids, start = _earlier_windows(
-                table["id"].to_numpy(), table["first"].to_numpy(), table["around"].to_pylist()
+                table["id"].to_numpy(), table["first"].to_numpy(), table["around"].combine_chunks()
             )
             return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start << 8 | 1)], names=["id", "at"])
 

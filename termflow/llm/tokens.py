@@ -8,6 +8,7 @@ once, and the ids are put back in order with array operations.
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -17,9 +18,11 @@ import pyarrow as pa
 
 SLICE_BYTES = 8 << 20
 KEPT_WORDS = 400_000
+# How the vocabulary's tokenizer splits text before merging bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:
     """A tokenizer's path; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -63,25 +66,30 @@ def distinct_words(raw: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.n
 
 
 class TextEncoder:
-    """Encodes text columns with one tokenizer file, remembering the ids of frequent words."""
+    """Encodes text columns by the ranks of a byte-level vocabulary, remembering the ids of words.
+
+    Names of special tokens inside a text are ordinary text.
+    """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, list[int]] = {}
 
     def _ids(self, words: list[str]) -> list[list[int]]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, words
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (x.ids for x in coded), strict=True))
-        return [self.known[w] for w in words]
+        if len(self.known) + len(words) > KEPT_WORDS:
+            self.known = {}
+        known, encode = self.known, self.encoding.encode_ordinary
+        found = []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = encode(word)
+            found.append(ids)
+        return found
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, offsets of each row's ids)`` for runs of rows."""
