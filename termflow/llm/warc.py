@@ -216,13 +216,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_path(spark, "warc")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     about = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (\S+)", 1)
-    captures = assemble_transactions(read_archives(spark, folder)).select(
+    # Only sizes are asked for, so page payloads stay out of the joins.
+    records = (
+        read_archives(spark, folder)
+        .withColumn("stored_bytes", F.octet_length("payload").cast("long"))
+        .withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
+    )
+    captures = assemble_transactions(records).select(
         "capture_id",
         F.when(about != "", about).cast("long").alias("page_id"),
         F.col("capture.record_type").alias("record_type"),
         F.col("capture.refers_to").alias("refers_to_id"),
         F.col("capture.payload_digest").alias("payload_digest"),
-        F.octet_length("capture.payload").cast("long").alias("stored_bytes"),
+        F.col("capture.stored_bytes").alias("stored_bytes"),
     )
     held = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), F.col("stored_bytes").alias("held_bytes")
