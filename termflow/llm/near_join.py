@@ -7,8 +7,8 @@
    more are taken.  Frequent tokens, known from a small sample, come last in
    that order, so hardly any unrelated sets meet; the sample shapes the order
    only, never the result.
-3. Sets that share one of their very first tokens are compared with the
-   smallest of them.  Links found so partition similar sets into groups.
+3. Sets of like size that have one of their first shared tokens in common are
+   compared with the smallest id among them.  Links found so partition similar sets into groups.
 4. The matrix holds the union of offered tokens of every group, by set size.
    A set whose overlap with another group stays below the bound has no partner
    of like size there.  Where it qualifies, the set is first compared with one
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termflow.llm.components import components
@@ -39,7 +39,7 @@ from termflow.sources.tables import read_table
 
 # Offered tokens that two linked sets have in common at least.
 SHARED = 3
-# Tokens by which sets are first brought together.
+# Shared tokens of a set by which it is first brought together with others.
 LEADING = 3
 SAMPLED_TEXTS = 16_000
 FREQUENT_IN_SAMPLE = 3
@@ -125,18 +125,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return held.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _alike_in_size(a: str, b: str, percent: int) -> F.Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _size_band(percent: int) -> Column:
+    """Linked sets lie in the same band of sizes or in neighbouring ones."""
+    return F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent))).cast("int")
 
 
 def _grouped(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Offered tokens with the group of their set and a band of sizes.
-
-    Linked sets lie in the same band or in neighbouring ones.
-    """
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent))).cast("int")
+    """Offered tokens with the group and the size band of their set."""
     return shared.join(groups, "id", "left").select(
-        "token", "id", "needed", band.alias("band"), F.coalesce("component", "id").alias("group")
+        "token", "id", "needed", _size_band(percent).alias("band"), F.coalesce("component", "id").alias("group")
     )
 
 
@@ -176,16 +173,18 @@ def near_components(
     own = offered.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("set_id"))
     sets = offered.join(own, (offered["set_key"] == own["set_key"]) & (F.col("id") == F.col("set_id")), "left_semi")
     rows = sets.dropDuplicates(["id"]).select("id", "n_shingles", "needed", F.posexplode("tokens").alias("place", "token"))
-    common = rows.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("least")).where("holders > 1")
+    common = rows.groupBy("token").count().where("count > 1").select("token")
     # Tokens of one holder, nearly all, end here.
-    shared = landed(rows.join(common.select("token", "least"), "token"), "shared-tokens")
+    shared = landed(rows.join(common, "token"), "shared-tokens")
 
     involved = shared.groupBy("id", "needed").agg(F.countDistinct("token").alias("n")).where("n >= needed").select("id")
     full = landed(_full_sets(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "shingle-sets")
 
-    first = shared.where(f"place < {LEADING} AND id > least").select("id", "n_shingles", F.col("least").alias("b")).distinct()
-    size_of = shared.select(F.col("id").alias("b"), F.col("n_shingles").alias("other")).distinct()
-    near = first.join(size_of, "b").where(_alike_in_size("n_shingles", "other", percent)).select(F.col("id").alias("a"), "b")
+    order = Window.partitionBy("id").orderBy("place")
+    leading = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADING)
+    leading = leading.select("id", "token", _size_band(percent).alias("band"))
+    hubs = leading.groupBy("token", "band").agg(F.min("id").alias("b"))
+    near = leading.join(hubs, ["token", "band"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
     links = landed(_linked(near, full, percent), "near-links")
     groups = landed(components(links), "near-groups")
     probed = _qualified(shared, groups, percent).select(F.col("id").alias("a"), F.col("nearest").alias("b"))
