@@ -1,19 +1,22 @@
 """Near-duplicate documents: an exact Jaccard join of word shingles through a token-group matrix.
 
 1. Documents with equal shingle sets become one set.
-2. Each set offers the tokens that any partner must share: with a similarity
-   of at least t, two sets of n tokens have common ones among their first
-   n - ceil(t n) + 1 in any fixed order, and ``SHARED`` common ones if a few
-   more are taken.  Frequent tokens, known from a small sample, come last in
-   that order, so hardly any unrelated sets meet; the sample shapes the order
-   only, never the result.
+2. Each set offers the tokens that any partner must share: two sets with at
+   least c tokens in common have ``SHARED`` of them among their first
+   n - c + ``SHARED`` in any fixed order.  The sizes of both bound c, so a set
+   offers fewer tokens to sets of its own size than to smaller ones.  Frequent
+   tokens, known from a small sample, come last in that order, so hardly any
+   unrelated sets meet; the sample shapes the order only, never the result.
 3. Sets of like size that have one of their first shared tokens in common are
-   compared with the smallest id among them.  Links found so partition similar sets into groups.
+   compared with the most central among them, the one with the fewest rarer
+   tokens.  Links found so partition similar sets into groups.
 4. The matrix holds the union of offered tokens of every group, by set size.
    A set whose overlap with another group stays below the bound has no partner
-   of like size there.  Where it qualifies, the set is first compared with one
-   member, which joins most groups that belong together; then the groups that
-   still differ are opened and all their members compared.
+   of like size there.  Where it qualifies, the set is first compared with the
+   most central member, which joins most groups that belong together; then the
+   groups that still differ are opened and all their members compared.  Of two
+   groups the smaller one asks, so a large group is never asked for by each of
+   its own members.
 5. All links together give the components.
 
 Every comparison is exact, on the full sets.  Defined results for odd input: a
@@ -24,6 +27,7 @@ other columns are ignored.  Ids must not be null; rows without one are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +45,8 @@ from termflow.sources.tables import read_table
 SHARED = 3
 # Shared tokens of a set by which it is first brought together with others.
 LEADING = 3
+# Bands of sizes within which two linked sets may lie apart.
+BANDS = 1
 SAMPLED_TEXTS = 16_000
 FREQUENT_IN_SAMPLE = 3
 
@@ -67,21 +73,19 @@ def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def offered_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, n_shingles, needed, set_key, tokens``: each set's size, identity and offered tokens."""
+    """``id, n_shingles, set_key, tokens``: each set's size, identity and offered tokens."""
     frequent = _frequent_tokens(docs, words)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, needed, keys, tokens = [], [], [], []
+            sizes, keys, tokens = [], [], []
             for _, found in shingle_sets(batch.column(1), words):
                 n = len(found)
-                spare = n - _least_overlap(n, percent)
-                take = min(n, spare + SHARED)
+                take = min(n, n - _least_overlap(n, percent) + SHARED)
                 at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
                 late = frequent[at] == found if len(frequent) else np.zeros(n, bool)
                 tokens.append(np.concatenate([found[~late][:take], found[late][:take]])[:take].view(np.int64))
                 sizes.append(n)
-                needed.append(take - spare)
                 # Two independent sums over the set tell sets apart.
                 keys.append(f"{n}:{int(found.sum()):x}:{int((found * (found >> np.uint64(7) | np.uint64(1))).sum()):x}")
             lists = pa.ListArray.from_arrays(
@@ -89,11 +93,11 @@ def offered_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 pa.array(np.concatenate(tokens) if tokens else np.empty(0, np.int64)),
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(needed, pa.int32()), pa.array(keys, pa.string()), lists],
-                names=["id", "n_shingles", "needed", "set_key", "tokens"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.string()), lists],
+                names=["id", "n_shingles", "set_key", "tokens"],
             )
 
-    return docs.mapInArrow(offer, "id bigint, n_shingles bigint, needed int, set_key string, tokens array<bigint>")
+    return docs.mapInArrow(offer, "id bigint, n_shingles bigint, set_key string, tokens array<bigint>")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -107,8 +111,14 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(pack, "id bigint, shingles binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough.
+
+    Full sets are built only for the documents of the pairs.
+    """
+    pairs = landed(pairs.select("a", "b").distinct(), "near-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = landed(_full_sets(docs.join(ids, "id", "left_semi"), words).dropDuplicates(["id"]), "shingle-sets")
     held = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -126,34 +136,56 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _size_band(percent: int) -> Column:
-    """Linked sets lie in the same band of sizes or in neighbouring ones."""
-    return F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent))).cast("int")
+    """Sizes of linked sets are at most ``BANDS`` bands apart."""
+    # The small term keeps sizes on the edge of a band from falling below it by rounding.
+    return F.floor(F.log(F.col("n_shingles").cast("double")) * BANDS / math.log(100 / percent) + 1e-9).cast("int")
 
 
-def _grouped(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Offered tokens with the group and the size band of their set."""
-    return shared.join(groups, "id", "left").select(
-        "token", "id", "needed", _size_band(percent).alias("band"), F.coalesce("component", "id").alias("group")
+def _offers(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The tokens that every set offers to partners of each size band, with the set's group.
+
+    ``needed`` is the number of offered tokens that a partner must share.
+    """
+    t = percent / 100
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    grouped = shared.join(groups.join(sizes, "component"), "id", "left").select(
+        "token",
+        "place",
+        "id",
+        "n_shingles",
+        _size_band(percent).alias("band"),
+        # Group order: by number of sets, then by id.
+        F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "id").alias("id")).alias("group"),
+    )
+    to_bands = grouped.withColumn("partner", F.explode(F.sequence(F.col("band") - BANDS, F.col("band") + BANDS)))
+    least_size = F.exp(F.col("partner") * math.log(100 / percent) / BANDS) * (1 - 1e-6)
+    common = F.greatest(F.col("n_shingles") * t, (F.col("n_shingles") + least_size) * t / (1 + t))
+    return (
+        to_bands.withColumn("common", F.ceil(common - 1e-6))
+        .where((F.col("common") <= F.col("n_shingles")) & (F.col("place") < F.col("n_shingles") - F.col("common") + SHARED))
+        .select("token", "place", "id", "band", "partner", "group", F.least("common", F.lit(SHARED)).alias("needed"))
     )
 
 
-def _qualified(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Sets and the bands of other groups that share enough offered tokens with them.
+def _qualified(offers: DataFrame) -> DataFrame:
+    """``id, other, band, nearest``: sets and the bands of other groups that share enough offered tokens.
 
-    ``nearest`` is the smallest member that has one of the shared tokens.
+    ``nearest`` is the most central member that has one of the shared tokens.
     """
-    grouped = _grouped(shared, groups, percent)
-    matrix = grouped.groupBy("token", "band", F.col("group").alias("other")).agg(
-        F.min("needed").alias("least_needed"), F.min("id").alias("nearest")
+    matrix = offers.groupBy("token", F.col("band").alias("partner"), F.col("partner").alias("band"), F.col("group").alias("other")).agg(
+        F.min("needed").alias("least_needed"), F.min(F.struct("place", "id")).alias("nearest")
     )
-    asked = grouped.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
     return (
-        asked.join(matrix, ["token", "band"])
-        .where("other < group")
-        .groupBy("id", "needed", "other", "band")
-        .agg(F.count("*").alias("overlap"), F.min("least_needed").alias("least_needed"), F.min("nearest").alias("nearest"))
-        .where(F.col("overlap") >= F.least("needed", "least_needed"))
-        .select("id", "other", "band", "nearest")
+        offers.join(matrix, ["token", "band", "partner"])
+        .where("group < other")
+        .groupBy("id", "other", "partner")
+        .agg(
+            F.count("*").alias("overlap"),
+            F.min(F.least("needed", "least_needed")).alias("needed"),
+            F.min("nearest").alias("nearest"),
+        )
+        .where("overlap >= needed")
+        .select("id", F.col("other.id").alias("other"), F.col("partner").alias("band"), F.col("nearest.id").alias("nearest"))
     )
 
 
@@ -172,29 +204,33 @@ def near_components(
     offered = landed(offered_tokens(docs, words, percent), "shingle-tokens")
     own = offered.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("set_id"))
     sets = offered.join(own, (offered["set_key"] == own["set_key"]) & (F.col("id") == F.col("set_id")), "left_semi")
-    rows = sets.dropDuplicates(["id"]).select("id", "n_shingles", "needed", F.posexplode("tokens").alias("place", "token"))
+    rows = sets.dropDuplicates(["id"]).select("id", "n_shingles", F.posexplode("tokens").alias("place", "token"))
     common = rows.groupBy("token").count().where("count > 1").select("token")
     # Tokens of one holder, nearly all, end here.
     shared = landed(rows.join(common, "token"), "shared-tokens")
 
-    involved = shared.groupBy("id", "needed").agg(F.countDistinct("token").alias("n")).where("n >= needed").select("id")
-    full = landed(_full_sets(docs.join(involved, "id", "left_semi").dropDuplicates(["id"]), words), "shingle-sets")
-
     order = Window.partitionBy("id").orderBy("place")
     leading = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADING)
-    leading = leading.select("id", "token", _size_band(percent).alias("band"))
-    hubs = leading.groupBy("token", "band").agg(F.min("id").alias("b"))
-    near = leading.join(hubs, ["token", "band"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    links = landed(_linked(near, full, percent), "near-links")
+    leading = leading.select("id", "n_shingles", "place", "token", _size_band(percent).alias("band"))
+    hubs = leading.groupBy("token", "band").agg(F.min(F.struct("place", "id", "n_shingles")).alias("hub"))
+    # Tokens in common, if the pair is to link; all of them come from this one on.
+    least = (F.col("n_shingles") + F.col("hub.n_shingles")) * percent / (100 + percent)
+    near = (
+        leading.join(hubs, ["token", "band"])
+        .where((F.col("id") != F.col("hub.id")) & (F.col("n_shingles") - F.col("place") >= least))
+        .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
+    )
+    links = landed(_linked(near, docs, words, percent), "near-links")
     groups = landed(components(links), "near-groups")
-    probed = _qualified(shared, groups, percent).select(F.col("id").alias("a"), F.col("nearest").alias("b"))
-    links = landed(links.unionByName(_linked(probed.distinct(), full, percent)), "near-links")
+    probed = _qualified(_offers(shared, groups, percent)).select(F.col("id").alias("a"), F.col("nearest").alias("b"))
+    links = landed(links.unionByName(_linked(probed, docs, words, percent)), "near-links")
     groups = landed(components(links), "near-groups")
 
-    qualified = landed(_qualified(shared, groups, percent), "open-groups")
-    members = _grouped(shared, groups, percent).select(F.col("id").alias("b"), "band", F.col("group").alias("other")).distinct()
+    offers = _offers(shared, groups, percent)
+    qualified = landed(_qualified(offers), "open-groups")
+    members = offers.select(F.col("id").alias("b"), "band", F.col("group.id").alias("other")).distinct()
     opened = qualified.join(members, ["other", "band"]).select(F.col("id").alias("a"), "b")
-    joined = components(links.unionByName(_linked(opened, full, percent)))
+    joined = components(links.unionByName(_linked(opened, docs, words, percent)))
 
     found = own.join(joined, F.col("set_id") == F.col("id"), "left").select("set_key", F.coalesce("component", "set_id").alias("component_id"))
     return offered.select("id", "n_shingles", "set_key").join(found, "set_key", "left").select(
