@@ -49,6 +49,7 @@ LEADING = 3
 BANDS = 1
 SAMPLED_TEXTS = 16_000
 FREQUENT_IN_SAMPLE = 3
+FREQUENT = np.uint64(1 << 63)
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -84,7 +85,9 @@ def offered_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 take = min(n, n - _least_overlap(n, percent) + SHARED)
                 at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
                 late = frequent[at] == found if len(frequent) else np.zeros(n, bool)
-                tokens.append(np.concatenate([found[~late][:take], found[late][:take]])[:take].view(np.int64))
+                # The top bit marks frequent tokens, so offers are in ascending order.
+                ordered = np.concatenate([found[~late][:take] >> np.uint64(1), found[late][:take] >> np.uint64(1) | FREQUENT])
+                tokens.append(ordered[:take].view(np.int64))
                 sizes.append(n)
                 # Two independent sums over the set tell sets apart.
                 keys.append(f"{n}:{int(found.sum()):x}:{int((found * (found >> np.uint64(7) | np.uint64(1))).sum()):x}")
@@ -111,12 +114,48 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(pack, "id bigint, shingles binary")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _least_common(left: int, right: int, percent: int) -> int:
+    """Tokens that linked sets of these sizes have in common at least."""
+    return -(-(left + right) * percent // (100 + percent))
+
+
+def _may_link(n: int, x: np.ndarray, m: int, y: np.ndarray, percent: int) -> bool:
+    """Whether sets of ``n`` and ``m`` tokens can link, as far as their offered tokens tell.
+
+    Up to the point where the first of two incomplete offers ends, every token
+    is known that only one of the sets has.
+    """
+    end = min([offer[-1] for offer, size in ((x, n), (y, m)) if len(offer) < size], default=None)
+    if end is not None:
+        x, y = x[: np.searchsorted(x, end, "right")], y[: np.searchsorted(y, end, "right")]
+    apart = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+    return apart <= n + m - 2 * _least_common(n, m, percent)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose offered tokens do not rule a link out."""
+    held = pairs.join(sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("tokens").alias("left")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("tokens").alias("right")), "b"
+    )
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(name).to_pylist() for name in ("n", "m"))
+            left, right = (
+                [s.values.to_numpy().view(np.uint64) for s in batch.column(name)] for name in ("left", "right")
+            )
+            keep = [_may_link(*pair, percent) for pair in zip(n, left, m, right, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return held.select("a", "b", "n", "left", "m", "right").mapInArrow(check, "a bigint, b bigint")
+
+
+def _linked(pairs: DataFrame, offered: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough.
 
-    Full sets are built only for the documents of the pairs.
+    Full sets are built only for documents of pairs that offered tokens do not rule out.
     """
-    pairs = landed(pairs.select("a", "b").distinct(), "near-pairs")
+    pairs = landed(_possible(pairs.select("a", "b").distinct(), offered, percent), "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = landed(_full_sets(docs.join(ids, "id", "left_semi"), words).dropDuplicates(["id"]), "shingle-sets")
     held = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
@@ -204,7 +243,8 @@ def near_components(
     offered = landed(offered_tokens(docs, words, percent), "shingle-tokens")
     own = offered.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("set_id"))
     sets = offered.join(own, (offered["set_key"] == own["set_key"]) & (F.col("id") == F.col("set_id")), "left_semi")
-    rows = sets.dropDuplicates(["id"]).select("id", "n_shingles", F.posexplode("tokens").alias("place", "token"))
+    sets = landed(sets.dropDuplicates(["id"]).select("id", "n_shingles", "tokens"), "distinct-sets")
+    rows = sets.select("id", "n_shingles", F.posexplode("tokens").alias("place", "token"))
     common = rows.groupBy("token").count().where("count > 1").select("token")
     # Tokens of one holder, nearly all, end here.
     shared = landed(rows.join(common, "token"), "shared-tokens")
@@ -220,17 +260,17 @@ def near_components(
         .where((F.col("id") != F.col("hub.id")) & (F.col("n_shingles") - F.col("place") >= least))
         .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
     )
-    links = landed(_linked(near, docs, words, percent), "near-links")
+    links = landed(_linked(near, sets, docs, words, percent), "near-links")
     groups = landed(components(links), "near-groups")
     probed = _qualified(_offers(shared, groups, percent)).select(F.col("id").alias("a"), F.col("nearest").alias("b"))
-    links = landed(links.unionByName(_linked(probed, docs, words, percent)), "near-links")
+    links = landed(links.unionByName(_linked(probed, sets, docs, words, percent)), "near-links")
     groups = landed(components(links), "near-groups")
 
     offers = _offers(shared, groups, percent)
     qualified = landed(_qualified(offers), "open-groups")
     members = offers.select(F.col("id").alias("b"), "band", F.col("group.id").alias("other")).distinct()
     opened = qualified.join(members, ["other", "band"]).select(F.col("id").alias("a"), "b")
-    joined = components(links.unionByName(_linked(opened, docs, words, percent)))
+    joined = components(links.unionByName(_linked(opened, sets, docs, words, percent)))
 
     found = own.join(joined, F.col("set_id") == F.col("id"), "left").select("set_key", F.coalesce("component", "set_id").alias("component_id"))
     return offered.select("id", "n_shingles", "set_key").join(found, "set_key", "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from termflow.llm import exact_dedup, near_join, repeats
@@ -51,6 +52,22 @@ def test_near_components_match_brute_force(spark, words, percent):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == near_brute(rows, words, percent)
 
 
+def test_offered_tokens_rule_out_no_link():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for _ in range(2000):
+        n = int(rng.integers(1, 80))
+        base = rng.choice(10**6, n + 30, replace=False).astype(np.uint64)
+        x, y = np.sort(base[:n]), np.sort(base[int(rng.integers(0, 12)) : n + int(rng.integers(0, 12))])
+        common = len(np.intersect1d(x, y))
+        linked = 100 * common >= 80 * (len(x) + len(y) - common)
+        offers = [s[: len(s) - -(-len(s) * 80 // 100) + near_join.SHARED] for s in (x, y)]
+        possible = len(y) == 0 or near_join._may_link(len(x), offers[0], len(y), offers[1], 80)
+        assert possible or not linked
+        ruled_out += not possible
+    assert ruled_out > 100
+
+
 def test_near_components_of_an_empty_table(spark):
     assert near_join.near_components(documents(spark, [])).count() == 0
 
