@@ -1,17 +1,17 @@
 """Benchmark passages in a corpus, exact or edited, found by edit distance.
 
-Texts are compared as lower-cased runs of letters and digits.  A CGK random
-walk reads a window from its start, writing the current character at every
-step and moving on or staying by a random choice fixed for step and character;
-windows at a small edit distance then agree in most steps.  Several hashes,
-each over a few sampled steps, are looked up in a table of all benchmark
-windows.  Corpus windows start every ``STRIDE`` bytes and benchmark windows at
-every byte, so a passage meets its item without shift wherever it stands, and
-once for every ``STRIDE`` bytes of its length.  Each hit is checked by the
-exact edit distance between the whole item and the text around it.
+Texts are compared as lower-cased runs of letters and digits.  An item is cut
+into short pieces that do not overlap; an edit spoils one piece at most, so a
+passage within the allowed edits still holds a known number of them, in places
+that insertions and deletions shift by no more than those edits.  Every place
+of the corpus that holds so many pieces is looked at, none is sampled, and the
+exact edit distance decides.  All passages that are similar enough are found.
+
+Long items are cut into parts first: one part at least has no more than its
+share of the edits.
 
 Defined results for odd input: null and empty texts hold nothing; items with
-fewer than ``LEAST_ITEM`` bytes of letters and digits are too short to tell
+fewer than ``LEAST_EDITED`` bytes of letters and digits are too short to tell
 from ordinary text and are not searched; repeated items and documents are
 reported each; empty tables give an empty result; other columns are ignored.
 """
@@ -19,7 +19,6 @@ reported each; empty tables give an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termflow.llm.shingles import mixed
 from termflow.llm.tokens import text_slices
 from termflow.session import ship_to_executors
 from termflow.sources.tables import read_table
 
-STRIDE = 16
-LONGEST_WINDOW = 48
-LEAST_ITEM = 24
-HASHES = 6
-SAMPLED_STEPS = 10
+LEAST_EDITED = 24
+# Items from twice this size on are cut into parts.
+PART = 256
+LONGEST_PIECE = 8
 # Items searched in one pass over the corpus; larger benchmarks take several passes.
 ITEMS_PER_PASS = 10_000
-_FILTER_BITS = 24
+# Text and places looked at together, which bounds the memory of a task.
+BLOCK = 1 << 17
+MOST_HITS = 1 << 22
+COMPARED = 4096
+_SLOT_BITS = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,33 +49,33 @@ def plain_text(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+", " "), " ")
 
 
-@dataclass
-class Walk:
-    """The random choices of one CGK embedding and the steps each hash samples."""
-
-    moves: np.ndarray
-    samples: list[frozenset[int]]
+def _slots(raw: np.ndarray, size: int) -> np.ndarray:
+    """A small hash of the ``size`` bytes from each position on."""
+    n = max(len(raw) - size + 1, 0)
+    found = np.zeros(n, np.uint64)
+    for i in range(size):
+        found <<= np.uint64(8)
+        found |= raw[i : n + i]
+    found *= _ODD
+    found >>= np.uint64(64 - _SLOT_BITS)
+    return found.astype(np.int32)
 
-    @classmethod
-    def over(cls, window: int, seed: int = 7) -> Walk:
-        # Half of the steps move on, so a window is read in twice its length.
-        rng, steps = np.random.default_rng(seed), 2 * window
-        samples = [frozenset(rng.choice(steps, SAMPLED_STEPS, replace=False).tolist()) for _ in range(HASHES)]
-        return cls(rng.integers(0, 2, (steps, 256)).astype(np.int32), samples)
 
-    def hashes(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """``[hash, window]`` for windows of ``raw`` (padded by the window's length) at ``starts``."""
-        found = np.zeros((len(self.samples), len(starts)), np.uint64)
-        found += np.arange(1, len(self.samples) + 1, dtype=np.uint64)[:, None]
-        at = starts.astype(np.int32)
-        for step, moves in enumerate(self.moves):
-            letter = raw.take(at)
-            for hashed, sample in zip(found, self.samples, strict=True):
-                if step in sample:
-                    hashed *= _ODD
-                    hashed += letter
-            at += moves.take(letter)
-        return mixed(found)
+def _rarest_pieces(cost: np.ndarray, size: int, wanted: int) -> list[int]:
+    """Starts of ``wanted`` pieces of ``size`` that do not overlap and cost least together."""
+    ends = len(cost) + size
+    best = np.full((ends, wanted + 1), np.inf)
+    best[:, 0] = 0
+    for end in range(size, ends):
+        best[end, 1:] = np.minimum(best[end - 1, 1:], best[end - size, :-1] + cost[end - size])
+    starts, end = [], ends - 1
+    while wanted:
+        if best[end, wanted] == best[end - 1, wanted]:
+            end -= 1
+        else:
+            end, wanted = end - size, wanted - 1
+            starts.append(end)
+    return starts
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -97,71 +98,165 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-@dataclass
 class ItemTable:
-    """Hashes of every window of the searched items."""
-
-    items: list[bytes]
-    walk: Walk
-    hashes: np.ndarray
-    owner: np.ndarray
-    start: np.ndarray
-    maybe: np.ndarray
-
-    @classmethod
-    def of(cls, items: list[bytes]) -> ItemTable:
-        window = min(LONGEST_WINDOW, *map(len, items))
-        walk = Walk.over(window)
-        sizes = np.array([len(x) - window + 1 for x in items])
-        owner = np.repeat(np.arange(len(items)), sizes)
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        base = np.cumsum([0, *(len(x) for x in items)])[:-1]
-        raw = np.frombuffer(b"".join(items) + bytes(2 * window), np.uint8)
-        found = walk.hashes(raw, base[owner] + start).ravel()
-        order = np.argsort(found, kind="stable")
-        maybe = np.zeros(1 << _FILTER_BITS, bool)
-        maybe[found >> np.uint64(64 - _FILTER_BITS)] = True
-        place = order % len(owner)
-        return cls(items, walk, found[order], owner[place], start[place], maybe)
-
-    def hits(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows ``(item, where the item would begin)`` for windows that share a hash."""
-        padded = np.concatenate([raw, np.zeros(2 * LONGEST_WINDOW, np.uint8)])
-        hashed = self.walk.hashes(padded, starts)
-        _, at = np.nonzero(self.maybe[hashed >> np.uint64(64 - _FILTER_BITS)])
-        hashed = hashed[self.maybe[hashed >> np.uint64(64 - _FILTER_BITS)]]
-        low, high = (np.searchsorted(self.hashes, hashed, side) for side in ("left", "right"))
-        n = high - low
-        entry = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        return np.unique(np.stack([self.owner[entry], starts[np.repeat(at, n)] - self.start[entry]], 1), axis=0)
+    """The searched items, their parts and the places of the parts' pieces."""
+
+    def __init__(self, items: list[bytes], percent: int):
+        self.items = items
+        self.spare = [len(x) * (100 - percent) // 100 for x in items]
+        parts, owner, start = [], [], []
+        for number, item in enumerate(items):
+            cuts = np.linspace(0, len(item), max(1, len(item) // PART) + 1).astype(int).tolist()
+            parts += [item[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+            owner += [number] * (len(cuts) - 1)
+            start += cuts[:-1]
+        self.owner, self.start = np.array(owner, np.int64), np.array(start, np.int64)
+        self.size = np.array([len(x) for x in parts], np.int64)
+        self.edits = self.size * (100 - percent) // 100
+        self._place_pieces(parts)
+        self._mark_letters(parts)
+
+    def _place_pieces(self, parts: list[bytes]) -> None:
+        # The longest pieces of which one at least outlives the allowed edits in every part.
+        self.piece = next(n for n in range(LONGEST_PIECE, 0, -1) if n == 1 or (self.size // n > self.edits).all())
+        slots = [_slots(np.frombuffer(x, np.uint8), self.piece) for x in parts]
+        usual = np.bincount(np.concatenate(slots), minlength=1 << _SLOT_BITS)
+        # Common pieces are left out as far as the others still tell passages from other text.
+        left = np.maximum(self.size // self.piece - self.edits, 1)
+        self.least = np.minimum(left, np.maximum(3, left * 4 // 5))
+        self.span = BLOCK + 4 * PART
+        kind = np.uint32 if (len(parts) + 1) * self.span < 1 << 32 else np.int64
+        slot, key = [], []
+        for number, (found, edits, least) in enumerate(zip(slots, self.edits.tolist(), self.least.tolist(), strict=True)):
+            starts = np.array(_rarest_pieces(usual[found], self.piece, edits + least))
+            slot.append(found[starts])
+            key.append(number * self.span + 2 * PART - starts)
+        slot = np.concatenate(slot)
+        self.keys = np.concatenate(key)[np.argsort(slot, kind="stable")].astype(kind)
+        self.count = np.bincount(slot, minlength=1 << _SLOT_BITS).astype(np.int32)
+        self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
+
+    def _mark_letters(self, parts: list[bytes]) -> None:
+        """For every 64 bytes of a part and every letter, the places that hold it as bits."""
+        self.words = -(-self.size // 64)
+        self.word = np.cumsum(self.words) - self.words
+        self.marks = np.zeros((int(self.words.sum()), 256), np.uint64)
+        for first, part in zip(self.word.tolist(), parts, strict=True):
+            at = np.arange(len(part))
+            np.bitwise_or.at(self.marks, (first + at // 64, np.frombuffer(part, np.uint8)), np.uint64(1) << (at % 64).astype(np.uint64))
+
+    def places(self, raw: np.ndarray) -> np.ndarray:
+        """Rows ``(part, first, last)``: where a part may begin, by the pieces that the text holds."""
+        found, at = [np.empty((3, 0), np.int64)], 0
+        while at < len(raw):
+            slots = _slots(raw[at : at + BLOCK], self.piece)
+            held = np.flatnonzero(self.count[slots])
+            n = self.count[slots[held]]
+            ends = np.cumsum(n, dtype=np.int64)
+            size = BLOCK
+            if len(ends) and ends[-1] > MOST_HITS:
+                # Blocks overlap by more than a passage takes.
+                size = max(int(held[np.searchsorted(ends, MOST_HITS)]), 8 * PART)
+                kept = np.searchsorted(held, size)
+                held, n, ends = held[:kept], n[:kept], ends[:kept]
+            if len(ends):
+                entry = np.repeat(self.first[slots[held]] - (ends - n), n) + np.arange(ends[-1])
+                keys = self.keys[entry] + np.repeat(held.astype(self.keys.dtype), n)
+                keys.sort()
+                found += self._crowded(keys, at)
+            at += size if at + size >= len(raw) else size - 4 * PART
+        return np.concatenate(found, 1).T
+
+    def _crowded(self, keys: np.ndarray, at: int) -> Iterator[np.ndarray]:
+        """Places where enough pieces of one part lie no further apart than its edits can shift them."""
+        bounds = np.searchsorted(keys, (np.arange(len(self.size) + 1) * self.span).astype(keys.dtype)).tolist()
+        for part, (least, edits) in enumerate(zip(self.least.tolist(), self.edits.tolist(), strict=True)):
+            here = keys[bounds[part] : bounds[part + 1]]
+            if len(here) < least:
+                continue
+            near = np.flatnonzero(here[least - 1 :] - here[: len(here) - least + 1] <= edits)
+            if len(near):
+                shift = at - part * self.span - 2 * PART
+                low, high = here[near].astype(np.int64) + shift, here[near + least - 1].astype(np.int64) + shift
+                # Places that overlap are one, as long as it stays short.
+                new = np.append(True, (low[1:] > high[:-1]) | (np.diff(low // PART) > 0))
+                last = np.append(np.flatnonzero(new)[1:], len(new)) - 1
+                # The part begins within its edits of each of its pieces' places.
+                yield np.stack([np.full(len(last), part), high[new] - edits, low[last] + edits])
+
+    def fewest_edits(self, raw: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Edit distance of each part to the nearest piece of ``raw[low:high]``, many at a time."""
+        fewest = np.empty(len(part), np.int64)
+        order = np.lexsort([high - low, self.words[part]])
+        borders = np.flatnonzero(np.diff(self.words[part[order]])) + 1
+        for same in np.split(order, borders):
+            for i in range(0, len(same), COMPARED):
+                some = same[i : i + COMPARED]
+                fewest[some] = self._compared(raw, part[some], low[some], high[some])
+        return fewest
+
+    def _compared(self, raw: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        # As in edit_distance_within, with a carry from each 64 bytes of the part to the next.
+        one, top = np.uint64(1), np.uint64(63)
+        words = int(self.words[part[0]])
+        last = ((self.size[part] - 1) % 64).astype(np.uint64)
+        up = np.full((words, len(part)), ~np.uint64(0))
+        down = np.zeros_like(up)
+        score = self.size[part].copy()
+        best = score.copy()
+        # No part holds a zero byte, so what follows a text's end never comes nearer.
+        at = low + np.arange((high - low).max())[:, None]
+        letters = np.where(at < high, raw.take(at, mode="clip"), 0) + 256 * self.word[part]
+        marks = self.marks.ravel()
+        for letter in letters:
+            more = less = np.zeros(len(part), np.uint64)
+            for word in range(words):
+                equal, rising, falling = marks.take(letter + 256 * word), up[word], down[word]
+                either = equal | falling
+                equal |= less
+                diagonal = (((equal & rising) + rising) ^ rising) | equal
+                right, left = falling | ~(diagonal | rising), rising & diagonal
+                end = last if word == words - 1 else top
+                next_more, next_less = right >> end & one, left >> end & one
+                right, left = right << one | more, left << one | less
+                up[word], down[word] = left | ~(either | right), right & either
+                more, less = next_more, next_less
+            score += more.astype(np.int64) - less.astype(np.int64)
+            np.minimum(best, score, out=best)
+        return best
+
+    def passages(self, raw: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
+        """Fewest edits for every ``(row, item)`` whose row holds the item."""
+        best: dict[tuple[int, int], int] = {}
+        if not len(raw):
+            return best
+        part, low, high = self.places(raw).T
+        near = self.fewest_edits(raw, part, low.clip(0), (high + self.size[part]).clip(max=len(raw))) <= self.edits[part]
+        tried = set()
+        for item, begin, end in zip(self.owner[part[near]].tolist(), (low - self.start[part])[near].tolist(), (high - self.start[part])[near].tolist(), strict=True):
+            text, spare = self.items[item], self.spare[item]
+            begin, end = max(begin - spare, 0), min(end + len(text) + spare, len(raw))
+            if (item, begin, end) in tried:
+                continue
+            tried.add((item, begin, end))
+            for row in range(int(np.searchsorted(offsets, begin, "right")) - 1, int(np.searchsorted(offsets, end, "left"))):
+                here = raw[max(begin, offsets[row]) : min(end, offsets[row + 1])]
+                if len(here) >= len(text) - spare:
+                    distance = edit_distance_within(text, here.tobytes())
+                    if distance <= spare:
+                        best[row, item] = min(distance, best.get((row, item), distance))
+        return best
 
 
 def _search(docs: DataFrame, item_ids: list, items: list[bytes], kind: str, percent: int) -> DataFrame:
-    table = docs.sparkSession.sparkContext.broadcast(ItemTable.of(items))
+    table = docs.sparkSession.sparkContext.broadcast(ItemTable(items, percent))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = table.value
         for batch in batches:
             rows, found, edits = [], [], []
             for first, raw, offsets in text_slices(plain_text(batch.column(1).fill_null(""))):
-                sizes = -(-np.diff(offsets) // STRIDE)
-                starts = np.repeat(offsets[:-1] - STRIDE * (np.cumsum(sizes) - sizes), sizes) + STRIDE * np.arange(sizes.sum())
-                best: dict[tuple[int, int], int] = {}
-                tried = set()
-                for item, begin in held.hits(raw, starts).tolist() if len(starts) else ():
-                    size = len(held.items[item])
-                    spare = size * (100 - percent) // 100
-                    row = int(np.searchsorted(offsets, begin + size // 2, "right")) - 1
-                    row = min(max(row, 0), len(offsets) - 2)
-                    # Hits a few bytes apart are the same passage.
-                    if (item, row, begin // (spare + 1)) in tried:
-                        continue
-                    tried.add((item, row, begin // (spare + 1)))
-                    text = raw[max(offsets[row], begin - 2 * spare) : min(offsets[row + 1], begin + size + 2 * spare)]
-                    distance = edit_distance_within(held.items[item], text.tobytes())
-                    if distance <= spare:
-                        best[row, item] = min(distance, best.get((row, item), distance))
-                for (row, item), distance in best.items():
+                for (row, item), distance in held.passages(raw, offsets).items():
                     rows.append(first + row)
                     found.append(item)
                     edits.append(distance)
@@ -202,7 +297,7 @@ def find_passages(
     for number in range(passes):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toPandas()
         plain = [x.encode() for x in plain_text(pa.array(some["text"], pa.string())).to_pylist()]
-        kept = [(i, x) for i, x in zip(some["item"].tolist(), plain, strict=True) if len(x) >= LEAST_ITEM]
+        kept = [(i, x) for i, x in zip(some["item"].tolist(), plain, strict=True) if len(x) >= LEAST_EDITED]
         if kept:
             more = _search(docs, [i for i, _ in kept], [x for _, x in kept], kind, percent)
             found = more if found is None else found.unionByName(more)

@@ -72,6 +72,32 @@ def test_passages_are_found_with_edits(spark):
     assert decontamination.find_passages(documents(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_every_similar_passage_is_found(spark):
+    # Made-up items and copies with exactly the stated share of characters changed, added or left out.
+    pick = random.Random(4)
+    syllables = ["the", "tion", "ing", "an", "er", "of", "re", "con", "ed", "to"]
+
+    def prose(size: int) -> str:
+        return " ".join("".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(size))[:size].strip()
+
+    def edited(text: str, percent: int) -> str:
+        letters = list(text)
+        for i in pick.sample([i for i, c in enumerate(text) if c != " "], len(text) * percent // 100):
+            letters[i] = pick.choice(["x", "z", "x" + text[i], ""])
+        return "".join(letters)
+
+    items = [(i, prose(size)) for i, size in enumerate([30, 48, 63, 80, 93, 150, 300, 1500] * 3)]
+    rows, planted = [], set()
+    for percent in (0, 10, 15, 20):
+        for i, text in items:
+            planted.add((len(rows), i))
+            rows.append((len(rows), f"{prose(pick.randint(1, 400))} {edited(text, percent)} {prose(200)}"))
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    got = decontamination.find_passages(documents(spark, rows), benchmark).collect()
+    assert planted <= {(r.id, r.item_id) for r in got}
+    assert all(r.similarity >= 0.8 for r in got)
+
+
 def test_edit_distance_is_exact():
     pick = random.Random(1)
     for _ in range(200):
