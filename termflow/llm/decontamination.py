@@ -12,8 +12,10 @@ share of the edits.
 
 Defined results for odd input: null and empty texts hold nothing; items with
 fewer than ``LEAST_EDITED`` bytes of letters and digits are too short to tell
-from ordinary text and are not searched; repeated items and documents are
-reported each; empty tables give an empty result; other columns are ignored.
+an edited copy from ordinary text and are found as exact runs of whole words;
+items without letters and digits are in no text; repeated items and documents
+are reported each; empty tables give an empty result; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -104,8 +106,12 @@ class ItemTable:
     def __init__(self, items: list[bytes], percent: int):
         self.items = items
         self.spare = [len(x) * (100 - percent) // 100 for x in items]
+        self.short: dict[int, dict[bytes, list[int]]] = {}
         parts, owner, start = [], [], []
         for number, item in enumerate(items):
+            if len(item) < LEAST_EDITED:
+                self.short.setdefault(len(item), {}).setdefault(item, []).append(number)
+                continue
             cuts = np.linspace(0, len(item), max(1, len(item) // PART) + 1).astype(int).tolist()
             parts += [item[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
             owner += [number] * (len(cuts) - 1)
@@ -113,8 +119,9 @@ class ItemTable:
         self.owner, self.start = np.array(owner, np.int64), np.array(start, np.int64)
         self.size = np.array([len(x) for x in parts], np.int64)
         self.edits = self.size * (100 - percent) // 100
-        self._place_pieces(parts)
-        self._mark_letters(parts)
+        if parts:
+            self._place_pieces(parts)
+            self._mark_letters(parts)
 
     def _place_pieces(self, parts: list[bytes]) -> None:
         # The longest pieces of which one at least outlives the allowed edits in every part.
@@ -225,10 +232,28 @@ class ItemTable:
             np.minimum(best, score, out=best)
         return best
 
+    def copies(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(row, item)`` for short items that stand in a row as whole words."""
+        border = np.append(raw == 0x20, True)
+        border[offsets] = True
+        starts = np.flatnonzero(border[:-1])
+        starts += raw[starts] == 0x20
+        row = np.searchsorted(offsets, starts, "right") - 1
+        for size, items in self.short.items():
+            fits = starts + size <= offsets[row + 1]
+            fits[fits] = border[starts[fits] + size]
+            if fits.any():
+                runs = np.lib.stride_tricks.sliding_window_view(raw, size)[starts[fits]]
+                runs = pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(runs), [None, pa.py_buffer(runs.tobytes())])
+                which = pc.index_in(runs, pa.array(list(items), pa.binary(size))).fill_null(-1).to_numpy()
+                same = list(items.values())
+                for at, number in np.unique(np.stack([row[fits], which], 1)[which >= 0], axis=0).tolist():
+                    yield from ((at, item) for item in same[number])
+
     def passages(self, raw: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
         """Fewest edits for every ``(row, item)`` whose row holds the item."""
-        best: dict[tuple[int, int], int] = {}
-        if not len(raw):
+        best = dict.fromkeys(self.copies(raw, offsets), 0) if self.short and len(raw) else {}
+        if not len(self.size) or not len(raw):
             return best
         part, low, high = self.places(raw).T
         near = self.fewest_edits(raw, part, low.clip(0), (high + self.size[part]).clip(max=len(raw))) <= self.edits[part]
@@ -297,7 +322,7 @@ def find_passages(
     for number in range(passes):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).toPandas()
         plain = [x.encode() for x in plain_text(pa.array(some["text"], pa.string())).to_pylist()]
-        kept = [(i, x) for i, x in zip(some["item"].tolist(), plain, strict=True) if len(x) >= LEAST_EDITED]
+        kept = [(i, x) for i, x in zip(some["item"].tolist(), plain, strict=True) if x]
         if kept:
             more = _search(docs, [i for i, _ in kept], [x for _, x in kept], kind, percent)
             found = more if found is None else found.unionByName(more)

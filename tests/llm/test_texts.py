@@ -98,6 +98,13 @@ def test_every_similar_passage_is_found(spark):
     assert all(r.similarity >= 0.8 for r in got)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "What is rust?"), (2, "what is rust"), (3, "Yes"), (4, "?!"), (5, "x" * 23)]
+    rows = [(1, "Ask: what is RUST"), (2, "what is rusty, yesterday"), (3, "yes"), (4, "what is"), (5, "rust yes."), (6, None), (7, "x" * 24)]
+    got = decontamination.find_passages(documents(spark, rows), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.id, r.item_id, r.edits) for r in got) == [(1, 1, 0), (1, 2, 0), (3, 3, 0), (5, 3, 0)]
+
+
 def test_edit_distance_is_exact():
     pick = random.Random(1)
     for _ in range(200):
