@@ -190,9 +190,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     joined = F.zip_with(between, "_found", lambda a, b: F.concat(a, F.coalesce(b["value"], b["old"], F.lit(""))))
     valid = F.filter("_found", lambda x: x["value"].isNotNull())
     return (
-        # A quick look for what every value holds spares most texts the search.
+        # A quick look for what each kind of value holds spares most texts the search.
         docs.drop("pseudonyms")
-        .withColumn("_found", F.when(text.rlike(r"[0-9]{2}|@"), found))
+        .withColumn("_found", F.when(text.rlike(r"[0-9]{2}|[0-9][.][0-9]|@"), found))
         .withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(joined, "")).otherwise(text))
         .withColumn("pseudonyms", F.coalesce(F.transform(valid, lambda x: F.struct(x["kind"], x["value"])), F.array()))
         .drop("_found")

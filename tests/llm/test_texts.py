@@ -51,6 +51,12 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [x.value for r in pseudonyms.pseudonymise(docs, "other").where("doc_id = 1").collect() for x in r.pseudonyms] != first
 
 
+def test_address_of_single_digits_is_replaced(spark):
+    # A made-up text without two digits in a row.
+    [row] = pseudonyms.pseudonymise(documents(spark, [(1, "ask 8.8.8.8 first")]), "key").collect()
+    assert "8.8.8.8" not in row.text and [x.kind for x in row.pseudonyms] == ["address"]
+
+
 def test_permutation_is_one_to_one(spark):
     other = spark.range(700).select(pseudonyms.permuted(F.col("id"), (7, 100), "key", "kind").alias("v"))
     assert sorted(r.v for r in other.collect()) == list(range(700))
