@@ -18,6 +18,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 8 << 20
 KEPT_WORDS = 400_000
+# The vocabulary's one special token; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary's tokenizer splits text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -68,7 +70,8 @@ def distinct_words(raw: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.n
 class TextEncoder:
     """Encodes text columns by the ranks of a byte-level vocabulary, remembering the ids of words.
 
-    Names of special tokens inside a text are ordinary text.
+    The name of the end-of-text token inside a text is that token, as in the
+    vocabulary's own tokenizer.
     """
 
     def __init__(self, path: str):
@@ -76,18 +79,18 @@ class TextEncoder:
 
         with open(path, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.known: dict[str, list[int]] = {}
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         if len(self.known) + len(words) > KEPT_WORDS:
             self.known = {}
-        known, encode = self.known, self.encoding.encode_ordinary
+        known, encoding = self.known, self.encoding
         found = []
         for word in words:
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = encode(word)
+                ids = known[word] = encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else encoding.encode_ordinary(word)
             found.append(ids)
         return found
 

@@ -53,9 +53,8 @@ def test_plan_places_every_piece_once(counts):
 
 
 def test_packed_pieces_hold_the_tokenizer_ids(spark):
-    rows = [*odd_texts(), (70, "a  b  c　d é à's 12!! <|endoftext|>\n\n x ")]
+    rows = [*odd_texts(), (70, "a  b  c　d é à's 12!! <|endoftext|>\n\n x "), (71, "one  <|endoftext|><|endoftext|>two <|endoftext |>")]
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     got = packing.pack_documents(documents(spark, rows)).collect()
     for i, text in rows:
         ids = np.array([*known.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
