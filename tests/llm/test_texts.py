@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from termflow.llm import decontamination, language_id, pseudonyms
 from tests.llm.helpers import documents, odd_texts
 
@@ -26,6 +27,12 @@ def test_texts_without_letters_or_labels(spark):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = documents(spark, [(1, "the cat and the mouse"), (2, "12 !"), (3, None), (4, "été")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_every_segmentation_counts():
     pieces = language_id.hashed([" ", "a", "b", "ab"])
     chances = language_id.np.full((6, 1), 0.1)
