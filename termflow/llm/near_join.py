@@ -104,11 +104,11 @@ def offered_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id, shingles``: the sorted set, 32 bits a shingle."""
+    """``id, shingles``: the sorted set, 64 bits a shingle."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for _, s in shingle_sets(batch.column(1), words)]
+            sets = [s.tobytes() for _, s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     return docs.mapInArrow(pack, "id bigint, shingles binary")
@@ -166,7 +166,7 @@ def _linked(pairs: DataFrame, offered: DataFrame, docs: DataFrame, words: int, p
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (left, right))
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

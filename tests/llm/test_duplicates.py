@@ -68,6 +68,13 @@ def test_offered_tokens_rule_out_no_link():
     assert ruled_out > 100
 
 
+def test_full_sets_tell_all_shingles_apart(spark):
+    # So many words that some agree in half of their hash.
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(300_000)))], "id bigint, text string")
+    [row] = near_join._full_sets(docs, 1).collect()
+    assert len(np.unique(np.frombuffer(row.shingles, np.uint64))) == 300_000
+
+
 def test_near_components_of_an_empty_table(spark):
     assert near_join.near_components(documents(spark, [])).count() == 0
 
