@@ -29,6 +29,8 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = r"[.,;:!?\n-\r]+"
 # Stands between two pieces in the list of words and is no word itself.
 BREAK = "\n"
+# Frequent phrases up to this number are sent to every task; beyond it both sides are shuffled.
+BROADCAST_ROWS = 500_000
 _SCORE = """
 (CAST(1000 AS DECIMAL(4,0)) * CAST(a AS DECIMAL(17,0)) * CAST(n AS DECIMAL(17,0)))
  DIV (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))
@@ -42,6 +44,11 @@ def piece_words(text: Column) -> Column:
     return F.array_remove(F.split(marked, r"[ \t]+"), "")
 
 
+def _looked_up(phrases: DataFrame) -> DataFrame:
+    """The stored phrases as the side of a join that occurrences are looked up in."""
+    return F.broadcast(phrases) if phrases.count() <= BROADCAST_ROWS else phrases
+
+
 def _numbered(groups: DataFrame, label: str) -> DataFrame:
     """Frequent groups, stored with a number each."""
     return landed(groups.withColumn("phrase_id", F.monotonically_increasing_id()), label)
@@ -56,7 +63,7 @@ def _word_pairs(words: DataFrame, frequent: DataFrame) -> DataFrame:
     )
     first = frequent.select("lang", F.col("phrase").alias("x"), F.col("phrase_id").alias("first"))
     second = frequent.select("lang", F.col("phrase").alias("y"), F.col("phrase_id").alias("second"))
-    return pairs.join(first, ["lang", "x"]).join(second, ["lang", "y"]).select("place", "pos", "first", "second")
+    return pairs.join(_looked_up(first), ["lang", "x"]).join(_looked_up(second), ["lang", "y"]).select("place", "pos", "first", "second")
 
 
 def _next_pairs(occurrences: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def frequent_phrases(
         levels.append(level)
         if level.isEmpty():
             break
-        pairs = _next_pairs(pairs.join(level.select("first", "second", "phrase_id"), ["first", "second"]))
+        pairs = _next_pairs(pairs.join(_looked_up(level.select("first", "second", "phrase_id")), ["first", "second"]))
     return levels, totals
 
 

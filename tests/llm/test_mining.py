@@ -8,6 +8,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from termflow.llm import collocations, prefix_trie
 from tests.llm.helpers import documents, odd_texts
 
@@ -47,7 +49,9 @@ def plain_collocations(rows, least, longest=5):
     return result
 
 
-def test_phrases_equal_a_plain_count(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(collocations, "BROADCAST_ROWS", broadcast_rows)
     pick = random.Random(3)
     rows = [(i, t, pick.choice(["en", "de", None])) for i, t in odd_texts()]
     # Made-up texts with overlapping repeats, ends of pieces and a phrase that only occurs inside a longer one.
