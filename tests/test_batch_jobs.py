@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from termflow.plans import key_values, members, queue, school, search, text_files
+from termflow.plans import key_values, members, queue, school, search, search_behaviour, text_files
 
 from .conftest import data_root, duck_for
 from .helpers import assert_same_rows
@@ -71,6 +71,10 @@ JOBS = [
     (search.line_pieces, search.LINE_PIECES_SQL),
     (search.search_terms, search.SEARCH_TERMS_SQL),
     (search.term_reach, search.TERM_REACH_SQL),
+    (search_behaviour.click_through, search_behaviour.CLICK_THROUGH_SQL),
+    (search_behaviour.search_sessions, search_behaviour.SEARCH_SESSIONS_SQL),
+    (search_behaviour.rising_terms, search_behaviour.RISING_TERMS_SQL),
+    (search_behaviour.message_lateness, search_behaviour.MESSAGE_LATENESS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
