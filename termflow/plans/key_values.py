@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.functions import field, first_field, parse_int_strict, split_keep_empty
+from termflow.functions.records import as_records
 from termflow.session import fresh_path
 from termflow.sources.tables import read_table
 
@@ -162,3 +165,29 @@ def people_older_than_one(spark: SparkSession, data_dir: str, reject_folder: str
 PEOPLE_OLDER_THAN_ONE_SQL = f"""
 SELECT age, name FROM ({PERSON_RECORDS_SQL}) WHERE age > 1
 """
+
+
+@dataclass
+class Person:
+    """A person as written on a ``name,age`` line."""
+
+    name: str | None
+    age: int
+
+
+def people_table(spark: SparkSession, data_dir: str, reject_folder: str | None = None, view: str = "person_records") -> DataFrame:
+    """A table of :class:`Person` records, registered as ``view`` and printed with its schema.
+
+    Lines without a parseable age go with file name and line number to ``reject_folder``.
+    """
+    lines = parse_person(read_table(spark, data_dir, "person_lines"))
+    folder = reject_folder or fresh_path(spark, "person-rejects")
+    lines.where("age IS NULL").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(folder)
+    people = as_records(lines.where("age IS NOT NULL"), Person)
+    people.createOrReplaceTempView(view)
+    people.printSchema()
+    people.show()
+    return people
+
+
+PEOPLE_TABLE_SQL = f"SELECT age, name FROM ({PERSON_RECORDS_SQL}) WHERE age IS NOT NULL"

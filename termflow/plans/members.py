@@ -17,6 +17,8 @@ from termflow.session import fresh_path
 from termflow.sources.tables import read_table
 
 MEMBER_TABLE = "member_table"
+CURRENT_MEMBERS_TABLE = "current_members"
+CURRENT_MEMBERS_SCHEMA = "id INT, name STRING, file_name STRING, line_no BIGINT"
 
 
 def parse_member_line(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -87,3 +89,61 @@ def member_table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rows of the loaded member table, resolved by name through the catalog, in no order."""
     load_member_table(spark, data_dir)
     return spark.sql(f"SELECT * FROM {MEMBER_TABLE} LIMIT 3")
+
+
+# --- one current row per member ------------------------------------------------------------
+
+def create_current_members(spark: SparkSession, table: str = CURRENT_MEMBERS_TABLE) -> None:
+    """Register an empty table of current members, in place of an earlier one of this name.
+
+    Besides id and name it keeps the line that a name came from.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    folder = fresh_path(spark, "current-members")
+    spark.createDataFrame([], CURRENT_MEMBERS_SCHEMA).write.parquet(folder)
+    spark.sql(f"CREATE TABLE {table} ({CURRENT_MEMBERS_SCHEMA}) USING parquet LOCATION '{folder}'")
+
+
+def merge_members(lines: DataFrame, table: str = CURRENT_MEMBERS_TABLE, reject_folder: str | None = None) -> int:
+    """Merge a load of member lines into the table: update known ids, insert new ones; returns how many changed.
+
+    The name on the last line of an id counts, files taken in order of their
+    name; merging files again, or in another order, ends in the same table.
+    Lines without an id go to ``reject_folder`` with file name and line number.
+    The new state is written beside the old one and the table is then pointed
+    to it in one step, so a merge that fails leaves the table as it was.
+    Members without a change are copied without a shuffle while the changed
+    ones are few enough to be broadcast.
+    """
+    spark = lines.sparkSession
+    parsed = parse_member_line(lines)
+    rejects = reject_folder or fresh_path(spark, "member-rejects")
+    parsed.where("id IS NULL").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(rejects)
+    latest = parsed.where("id IS NOT NULL").groupBy("id").agg(F.max(F.struct("file_name", "line_no", "name")).alias("new"))
+    current = spark.table(table)
+    known = current.select("id", F.struct("file_name", "line_no").alias("old"))
+    newer = latest.join(known, "id", "left").where(
+        F.col("old").isNull() | (F.struct("new.file_name", "new.line_no") > F.col("old"))
+    )
+    changes_folder = fresh_path(spark, "member-changes")
+    newer.select("id", "new.name", "new.file_name", "new.line_no").write.parquet(changes_folder)
+    changes = spark.read.schema(CURRENT_MEMBERS_SCHEMA).parquet(changes_folder)
+    n_changes = changes.count()
+    if n_changes:
+        merged = fresh_path(spark, "current-members")
+        current.join(changes, "id", "left_anti").unionByName(changes).write.parquet(merged)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{merged}'")
+        spark.catalog.refreshTable(table)
+    return n_changes
+
+
+def merged_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member id with its current name, from all member files merged into a new table."""
+    create_current_members(spark)
+    merge_members(read_table(spark, data_dir, "member_lines"))
+    return spark.table(CURRENT_MEMBERS_TABLE).select("id", "name")
+
+
+MERGED_MEMBERS_SQL = f"""
+SELECT id, arg_max(row(name), row(file_name, line_no))[1] AS name FROM ({MEMBER_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from termflow.plans import key_values, members, queue, school, search, search_behaviour, text_files
+from termflow.plans import key_values, members, queue, school, search, search_behaviour, text_files, word_index
 
 from .conftest import data_root, duck_for
 from .helpers import assert_same_rows
@@ -75,6 +75,9 @@ JOBS = [
     (search_behaviour.search_sessions, search_behaviour.SEARCH_SESSIONS_SQL),
     (search_behaviour.rising_terms, search_behaviour.RISING_TERMS_SQL),
     (search_behaviour.message_lateness, search_behaviour.MESSAGE_LATENESS_SQL),
+    (members.merged_members, members.MERGED_MEMBERS_SQL),
+    (key_values.people_table, key_values.PEOPLE_TABLE_SQL),
+    (word_index.corpus_word_index, word_index.CORPUS_WORD_INDEX_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
