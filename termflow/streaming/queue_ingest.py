@@ -10,7 +10,7 @@ last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.functions import is_utf8, utf8_text
@@ -30,10 +30,9 @@ CLICK_TOPIC = "click_log"
 # Messages per micro-batch taken from the queue.
 MAX_MESSAGES_PER_BATCH = 100_000
 
-LANDED_SCHEMA = (
-    "msg_id string, tag string, msg_key string, line string, queue_id int, queue_offset bigint, "
-    "born_ts timestamp, store_ts timestamp, day int"
-)
+_DELIVERY_SCHEMA = "queue_id int, queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int"
+LANDED_SCHEMA = f"msg_id string, tag string, msg_key string, line string, {_DELIVERY_SCHEMA}"
+QUARANTINE_SCHEMA = f"msg_id string, topic string, tag string, msg_key string, body binary, {_DELIVERY_SCHEMA}"
 
 
 def queue_stream(
@@ -46,81 +45,64 @@ def queue_stream(
     return table_log_stream(spark, path, max_rows_per_batch, work and f"{work}/files")
 
 
-def land_topic(
-    spark: SparkSession,
-    messages: DataFrame,
-    work: str,
-    topic: str = SEARCH_TOPIC,
-    max_rows_per_batch: int = MAX_MESSAGES_PER_BATCH,
-) -> tuple[str, str]:
-    """Land each message of ``topic`` once, decoded as UTF-8; quarantine undecodable ones.
-
-    Within a micro-batch the first delivery of a message wins (fewest
-    redeliveries, then earliest store time); a message landed or quarantined
-    by an earlier batch is not landed again.  ``max_rows_per_batch`` is the
-    source's cap (0 for none): with a cap, the batch's message ids are a
-    bounded set that is broadcast to find the ids seen before, so earlier
-    output of the same send days is scanned (message id column only) but never
-    shuffled.
-    Returns the landing and quarantine folders (one sub-folder per batch,
-    replaced on replay).
+def land_topic(spark: SparkSession, messages: DataFrame, work: str, topic: str = SEARCH_TOPIC, capped: bool = False) -> None:
+    """Land the messages of ``topic`` below ``work``, decoded as UTF-8; quarantine undecodable ones.
+
+    Every delivery of a message is stored once, whatever batch it comes in:
+    Spark's deduplication state knows those that came before, so no batch reads
+    earlier output.  :func:`landed_messages` and :func:`quarantined_messages`
+    choose the first delivery of each message.  Each batch writes a sub-folder
+    of its own, replaced on replay.  ``capped`` tells a source that limits its
+    batches itself.
     """
-    landed, quarantine = f"{work}/landed", f"{work}/quarantine"
-    first = Window.partitionBy("msg_id").orderBy("reconsume_times", "store_ts", "queue_offset")
+    deliveries = messages.where(F.col("topic") == topic).dropDuplicates(["msg_id", "reconsume_times"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = (
-            batch.where(F.col("topic") == topic)
-            .withColumn("_first", F.row_number().over(first))
-            .where(F.col("_first") == 1)
-            .drop("_first")
-            .withColumn("day", F.coalesce(F.unix_date(F.to_date("born_ts")), F.lit(0)))
-        )
-        # A few days at most; a redelivery keeps the send time of its message.
-        days = [r.day for r in candidates.select("day").distinct().collect()]
-        earlier = (
-            read_batches(spark, landed, LANDED_SCHEMA, before=batch_id)
-            .select("msg_id", "day")
-            .unionByName(read_batches(spark, quarantine, "msg_id string, day int", before=batch_id).select("msg_id", "day"))
-            .where(F.col("day").isin(days))
-            .select("msg_id")
-        )
-        ids = candidates.select("msg_id")
-        if max_rows_per_batch > 0:
-            seen = earlier.join(F.broadcast(ids), "msg_id", "left_semi")
-            chosen = candidates.join(F.broadcast(seen), "msg_id", "left_anti")
-        else:
-            chosen = candidates.join(earlier.hint("merge"), "msg_id", "left_anti")
-        chosen = chosen.persist()
+        good = is_utf8("body")
+        batch = batch.persist()
         try:
-            good = is_utf8("body")
-            write_batch(
-                chosen.where(good).select(
-                    "msg_id", "tag", "msg_key", utf8_text("body").alias("line"),
-                    "queue_id", "queue_offset", "born_ts", "store_ts", "day",
-                ),
-                landed,
-                batch_id,
-                ["day"],
-            )
-            write_batch(chosen.where(~good), quarantine, batch_id, ["day"])
+            lines = batch.where(good).withColumn("line", utf8_text("body"))
+            write_batch(lines.select(*_names(LANDED_SCHEMA)), f"{work}/landed", batch_id)
+            write_batch(batch.where(~good).select(*_names(QUARANTINE_SCHEMA)), f"{work}/quarantine", batch_id)
         finally:
-            chosen.unpersist()
+            batch.unpersist()
 
-    def writer():
-        return messages.writeStream.foreachBatch(handle)
+    run_until_drained(lambda: deliveries.writeStream.foreachBatch(handle), f"{work}/checkpoint", capped=capped)
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _first_only(spark: SparkSession, work: str, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``deliveries`` that are the first of their message, decodable or not.
+
+    Only messages that came again are compared, which are few.
+    """
+    every = read_batches(spark, f"{work}/landed", LANDED_SCHEMA).select("msg_id", "reconsume_times").unionByName(
+        read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).select("msg_id", "reconsume_times")
+    )
+    again = every.where("reconsume_times > 0").select("msg_id").distinct()
+    first = every.join(again, "msg_id", "left_semi").groupBy("msg_id").agg(F.min("reconsume_times").alias("_first"))
+    kept = deliveries.join(first, "msg_id", "left").where(F.col("_first").isNull() | (F.col("_first") == F.col("reconsume_times")))
+    return kept.drop("_first", "batch_id")
+
+
+def landed_messages(spark: SparkSession, work: str) -> DataFrame:
+    """One row per message landed below ``work`` whose first delivery is valid UTF-8."""
+    return _first_only(spark, work, read_batches(spark, f"{work}/landed", LANDED_SCHEMA))
 
-    run_until_drained(writer, f"{work}/checkpoint", capped=max_rows_per_batch > 0)
-    return landed, quarantine
+
+def quarantined_messages(spark: SparkSession, work: str) -> DataFrame:
+    """The messages below ``work`` whose first delivery is not valid UTF-8, with their envelopes."""
+    return _first_only(spark, work, read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA))
 
 
 def landed_search_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Land the search topic from its first offset, 100,000 messages per batch at most."""
     work = work or fresh_path(spark, "queue-landing")
-    stream = queue_stream(spark, table_path(data_dir, "queue_messages"), MAX_MESSAGES_PER_BATCH, work)
-    landed, _ = land_topic(spark, stream, work, max_rows_per_batch=MAX_MESSAGES_PER_BATCH)
-    return read_batches(spark, landed, LANDED_SCHEMA).drop("batch_id", "day")
+    land_topic(spark, queue_stream(spark, table_path(data_dir, "queue_messages"), MAX_MESSAGES_PER_BATCH, work), work, capped=True)
+    return landed_messages(spark, work).drop("reconsume_times")
 
 
 def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX_MESSAGES_PER_BATCH, work: str | None = None) -> DataFrame:
@@ -162,7 +144,9 @@ def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataF
 
 def routed_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Route queue messages to consumer groups by topic and tag filter, as a stream.
-"""
+
+    A message goes to every group with an enabled subscription that selects it.
+    """
     subs = read_table(spark, data_dir, "subscriptions")
     work = work or fresh_path(spark, "queue-routing")
     stream = read_table_stream(spark, data_dir, "queue_messages").dropDuplicates(["msg_id"])

@@ -21,6 +21,11 @@ def _rows_of(progress) -> int:
     return int(getattr(progress, "numInputRows", 0))
 
 
+def run_at_interval(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start the query and process what is new once per ``interval`` (such as ``5 seconds``) until it is stopped."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; raises if the query failed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -43,11 +43,12 @@ def sf_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+def duck_for(folder: str, pattern: str = "*.parquet") -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for every table of the folder; a table in several files is given by ``pattern``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
+    for path in glob.glob(os.path.join(folder, pattern)):
+        name = os.path.relpath(path, folder).split(".parquet")[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

@@ -8,7 +8,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from termflow.streaming import queue_ingest, queue_windows, running, search_windows
+from termflow.streaming import charts, queue_ingest, queue_windows, running, search_windows
+
+from .conftest import duck_for
+from .helpers import assert_same_rows
 
 UTC = datetime.timezone.utc
 T0 = datetime.datetime(2024, 1, 1, tzinfo=UTC)
@@ -167,11 +170,34 @@ def test_landing_keeps_first_delivery_across_batches(spark, scratch):
     ).coalesce(1).write.parquet(path)
     work = os.path.join(scratch, "landing")
     stream = queue_ingest.queue_stream(spark, path, 2)
-    landed, quarantine = queue_ingest.land_topic(spark, stream, work, max_rows_per_batch=2)
-    got = sorted((r.msg_id, r.line, r.store_ts) for r in spark.read.parquet(landed).collect())
+    queue_ingest.land_topic(spark, stream, work, capped=True)
+    landed, quarantined = queue_ingest.landed_messages(spark, work), queue_ingest.quarantined_messages(spark, work)
+    got = sorted((r.msg_id, r.line, r.store_ts) for r in landed.collect())
     assert got == [("m1", "u a", at(10).replace(tzinfo=None)), ("m2", "", at(12).replace(tzinfo=None))]
-    assert [r.msg_id for r in spark.read.parquet(quarantine).collect()] == ["m3"]
-    assert spark.read.parquet(landed).select("batch_id").distinct().count() >= 2
+    assert [r.msg_id for r in quarantined.collect()] == ["m3"]
+    assert spark.read.parquet(f"{work}/landed").select("batch_id").distinct().count() >= 2
+
+
+def test_first_delivery_lands_in_any_order(spark, scratch):
+    # Made-up redeliveries that are read before the first delivery, in batches of one row, with other days and bodies.
+    day = 86_400
+    rows = [
+        ("m1", b"again", 2 * day, 2), ("m2", b"\xff", day, 1), ("m3", b"fine", day, 1), ("m4", b"only again", day, 1),
+        ("m1", b"once more", day, 1), ("m1", b"first", 5, 0), ("m2", b"good", 6, 0), ("m3", b"\xfe", 7, 0), ("m1", b"late", 3 * day, 3),
+    ]
+    schema = (
+        "msg_id string, topic string, tag string, msg_key string, body binary, queue_id int, "
+        "queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int"
+    )
+    path = os.path.join(scratch, "queue.parquet")
+    data = [(m, "query_log", None, None, bytearray(b), 0, i, at(t), at(t), n) for i, (m, b, t, n) in enumerate(rows)]
+    spark.createDataFrame(data, schema).coalesce(1).write.parquet(path)
+    work = os.path.join(scratch, "landing")
+    queue_ingest.land_topic(spark, queue_ingest.queue_stream(spark, path, 1), work, capped=True)
+    got = {r.msg_id: (r.line, r.born_ts) for r in queue_ingest.landed_messages(spark, work).collect()}
+    naive = {m: at(t).replace(tzinfo=None) for m, t in [("m1", 5), ("m2", 6), ("m4", day)]}
+    assert got == {"m1": ("first", naive["m1"]), "m2": ("good", naive["m2"]), "m4": ("only again", naive["m4"])}
+    assert [(r.msg_id, bytes(r.body)) for r in queue_ingest.quarantined_messages(spark, work).collect()] == [("m3", b"\xfe")]
 
 
 def test_empty_inputs_give_empty_results(spark, scratch):
@@ -243,6 +269,8 @@ def test_queue_windows_same_in_any_number_of_batches(spark, scratch, seed, files
     jobs = [
         lambda m: queue_windows.publish_window_top(spark, scratch, k=3, window=30, slide=5, max_files=m),
         lambda m: queue_windows.publish_window_digest(spark, scratch, k=2, window=40, slide=10, max_files=m),
+        lambda m: queue_windows.publish_window_totals(spark, scratch, window=40, slide=10, max_files=m),
+        lambda m: charts.trend_chart_history(spark, scratch, window=30, slide=5, max_files=m),
         lambda m: queue_windows.window_count_runs(spark, scratch, window=30, slide=5, max_files=m),
         lambda m: queue_windows.window_distinct_users(spark, scratch, window=40, slide=10, max_files=m),
         lambda m: running.key_state_counts(spark, scratch, max_files=m),
@@ -341,3 +369,87 @@ def test_restarted_jobs_take_up_new_files_and_publish_nothing_twice(spark, scrat
     assert windows >= 2 * 3600 // 5
     assert run() == (ids, windows, total)
     assert spark.read.parquet(topic).count() == windows
+
+
+def queue_stream_of(spark, folder):
+    from termflow.sources.tables import read_table_stream
+
+    return read_table_stream(spark, folder, "queue_messages")
+
+
+def test_window_totals_equal_the_digest_job(spark, scratch):
+    _random_queue_files(spark, scratch, 5, 2, span=500)
+    digest = queue_windows.publish_window_digest(spark, scratch, window=40, slide=20)
+    totals = queue_windows.publish_window_totals(spark, scratch, window=40, slide=20)
+    expected = {(r.window_end, bytes(r.body)) for r in digest.where("kind = 'total'").collect()}
+    assert {(r.window_end, bytes(r.body)) for r in totals.collect()} == expected
+
+
+def test_chart_history_equals_sql(spark, scratch):
+    _random_queue_files(spark, scratch, 9, 1, span=4000)
+    got = charts.trend_chart_history(spark, scratch).collect()
+    assert_same_rows(got, duck_for(scratch, "queue_messages.parquet/*.parquet").sql(charts.CHART_HISTORY_SQL).fetchall())
+
+
+def test_chart_history_of_hand_written_messages(spark, scratch):
+    # Made-up searches; window ends 5 to 20 hold "a b a", then "b b b" comes in late for the same windows.
+    os.makedirs(os.path.join(scratch, "queue_messages.parquet"))
+    schema = (
+        "msg_id string, topic string, tag string, msg_key string, body binary, queue_id int, "
+        "queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int"
+    )
+
+    def put(name, rows):
+        data = [(m, "query_log", None, None, bytearray(b), 0, 0, at(t), at(t), 0) for m, t, b in rows]
+        pq.write_table(spark.createDataFrame(data, schema).toArrow(), os.path.join(scratch, "queue_messages.parquet", name))
+
+    def chart():
+        return charts.TrendChart(spark, queue_stream_of(spark, scratch), f"{scratch}/work", f"{scratch}/topic", k=1, window=20, slide=5)
+
+    def history():
+        start = at(0).replace(tzinfo=None)
+        rows = chart().history().collect()
+        return sorted((r.token, (r.first_end - start).seconds, (r.last_end - start).seconds, r.n_windows, r.best_rnk, r.peak_cnt) for r in rows)
+
+    put("1.parquet", [("m1", 1, b"a b a"), ("m2", 41, b"c")])
+    chart().run_once()
+    assert history() == [("a", 5, 20, 4, 1, 2), ("c", 45, 60, 4, 1, 1)]
+    put("2.parquet", [("m3", 7, b"b b b"), ("m1", 1, b"a b a")])
+    chart().run_once()
+    # Only the first window, which ends before the late search, keeps "a" on top.
+    after = [("a", 5, 5, 1, 1, 2), ("b", 10, 25, 4, 1, 4), ("c", 45, 60, 4, 1, 1)]
+    assert history() == after
+    chart().run_once()
+    assert history() == after
+    # At an interval until stopped, taking up a new file on the way.
+    put("3.parquet", [("m4", 41, b"c d")])
+    queries = chart().start("0 seconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert [r for r in history() if r[0] == "c"] == [("c", 45, 60, 4, 1, 2)]
+        assert all(q.isActive for q in queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_a_late_message_leaves_distant_windows_alone(spark, scratch):
+    job = queue_windows.LongWindowJob(spark, f"{scratch}/work", 20, 5)
+    seen = []
+    rows = spark.createDataFrame([(at(1), "a"), (at(90_000), "b"), (at(90_012), "b")], "born_ts timestamp, token string")
+    rows.write.parquet(f"{scratch}/tokens")
+    tokens = spark.readStream.schema(rows.schema).parquet(f"{scratch}/tokens")
+    job.run(tokens, lambda spark, batch_id, spans: seen.extend(spans))
+    first = int(at(0).timestamp()) // 5
+    assert seen == [(first + 1, first + 4), (first + 18_001, first + 18_006)]
+
+
+def test_jobs_share_a_topic(spark, scratch):
+    _random_queue_files(spark, scratch, 8, 1)
+    shared = {"window": 20, "slide": 5, "topic_folder": f"{scratch}/shared"}
+    one = queue_windows.publish_window_totals(spark, scratch, **shared)
+    before = sorted(map(tuple, one.collect()))
+    queue_windows.publish_window_totals(spark, scratch, topic="other", **shared)
+    assert sorted(map(tuple, one.collect())) == before
+    assert spark.read.parquet(shared["topic_folder"]).count() == 2 * len(before)
