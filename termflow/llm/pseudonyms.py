@@ -28,7 +28,8 @@ FIRST_DAY = "1800-01-01"
 CYCLE = (27, 5411)
 
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-MAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# A mail address starts where its word does or where the last match ended, so a long word is read once.
+MAIL = r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"\d{4}-\d{2}-\d{2}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,17 @@ def test_every_segmentation_counts():
     assert abs(got - language_id.np.log(0.1**3 + 0.1**2)) < 1e-12
 
 
+def test_long_words_do_not_hold_up_pseudonyms(spark):
+    # Made up: a word of a million letters before and inside an address, and addresses that touch.
+    word = "q" * 1_000_000
+    rows = [(1, f"12 {word} ann@mail.example.com@{word}"), (2, "2004-02-29x@y.example 2004-02-29@a.example.b@c.example.d")]
+    began = time.monotonic()
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, rows), "key").orderBy("doc_id").collect()]
+    assert time.monotonic() - began < 60
+    assert got[0].startswith(f"12 {word} ") and got[0].endswith(f"@{word}") and "ann@" not in got[0]
+    assert got[1] != rows[1][1] and len(got[1]) == len(rows[1][1])
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal values: a valid and an invalid card, phone, mail, address and dates.
     card, wrong = "4111 1111 1111 1111", "4111111111111112"
