@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -99,21 +100,24 @@ class SeqRangeReader(DataSourceStreamReader):
         self.max_span = max_span
         self.num_partitions = max(1, num_partitions)
         self.cursor: int | None = None
+        # First and last number of every file seen so far; none for a file without rows.
+        self.spans: dict[str, tuple[int, int] | None] = {}
 
     def _bounds(self) -> tuple[int, int]:
-        low, high = None, None
+        """First and last number of the table; reads the footers of new files only."""
         for f in _parquet_files(self.path):
-            meta = _open(f).metadata
-            idx = meta.schema.to_arrow_schema().get_field_index(self.column)
-            for rg in range(meta.num_row_groups):
-                stats = meta.row_group(rg).column(idx).statistics
-                if stats is None or not stats.has_min_max:
-                    raise ValueError(f"no statistics for {self.column} in {f}")
-                low = stats.min if low is None else min(low, stats.min)
-                high = stats.max if high is None else max(high, stats.max)
-        if low is None:
-            return 0, 0
-        return int(low), int(high)
+            if f not in self.spans:
+                self.spans[f] = self._span(f)
+        held = [span for span in self.spans.values() if span]
+        return (min(low for low, _ in held), max(high for _, high in held)) if held else (0, 0)
+
+    def _span(self, name: str) -> tuple[int, int] | None:
+        meta = _open(name).metadata
+        idx = meta.schema.to_arrow_schema().get_field_index(self.column)
+        groups = [meta.row_group(rg).column(idx).statistics for rg in range(meta.num_row_groups)]
+        if any(stats is None or not stats.has_min_max for stats in groups):
+            raise ValueError(f"no statistics for {self.column} in {name}")
+        return (int(min(s.min for s in groups)), int(max(s.max for s in groups))) if groups else None
 
     def initialOffset(self) -> dict:
         low, _ = self._bounds()
@@ -127,13 +131,17 @@ class SeqRangeReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         a, b = int(start["seq"]), int(end["seq"])
         self.cursor = b
-        files = _parquet_files(self.path)
+        self._bounds()
         span = b - a
         if span <= 0:
             return []
         n = min(max(self.num_partitions, -(-span // SEQS_PER_PARTITION)), span)
         cuts = [a + (span * i) // n for i in range(n + 1)]
-        return [_Range(files, self.column, cuts[i], cuts[i + 1]) for i in range(n)]
+        return [_Range(self._files_with(low, high), self.column, low, high) for low, high in pairwise(cuts)]
+
+    def _files_with(self, low: int, high: int) -> list[str]:
+        """Files that may hold a number above ``low`` and up to ``high``."""
+        return sorted(f for f, span in self.spans.items() if span and span[1] > low and span[0] <= high)
 
     def read(self, partition: _Range) -> Iterator:
         import numpy as np
@@ -253,15 +261,14 @@ class TableLogReader(DataSourceStreamReader):
         offset = 0
         for f, rg, n in self._index():
             lo, hi = max(a, offset), min(b, offset + n)
+            if lo < hi:
+                # What a batch takes of a row group is read by one task, in one pass.
+                current.append((f, rg, lo - offset, hi - lo))
+                current_rows += hi - lo
             offset += n
-            while lo < hi:
-                take = min(hi - lo, self.partition_rows - current_rows)
-                current.append((f, rg, lo - (offset - n), take))
-                current_rows += take
-                lo += take
-                if current_rows >= self.partition_rows:
-                    parts.append(_Slice(current))
-                    current, current_rows = [], 0
+            if current_rows >= self.partition_rows:
+                parts.append(_Slice(current))
+                current, current_rows = [], 0
             if offset >= b:
                 break
         if current:
@@ -269,9 +276,17 @@ class TableLogReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: _Slice) -> Iterator:
+        import pyarrow as pa
+
         for f, rg, first, count in partition.pieces:
-            table = _open(f).read_row_group(rg)
-            yield from _to_microseconds(table.slice(first, count)).to_batches()
+            at, end = 0, first + count
+            for batch in _open(f).iter_batches(row_groups=[rg]):
+                rows = batch.slice(max(0, first - at), max(0, min(end - at, len(batch)) - max(0, first - at)))
+                if len(rows):
+                    yield from _to_microseconds(pa.Table.from_batches([rows])).to_batches()
+                at += len(batch)
+                if at >= end:
+                    break
 
     def commit(self, end: dict) -> None:
         self.cursor = int(end["row"])

@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from termflow.sources import table_streams
 from termflow.sources.table_streams import seq_range_stream, table_log_stream
 from termflow.streaming.runner import run_until_drained
 
@@ -47,3 +48,30 @@ def test_seq_range_delivers_each_sequence_once_across_restarts(spark, scratch):
     sizes, rows = _collect_batches(stream, os.path.join(scratch, "ck"), restart_each_batch=True)
     assert sorted(rows) == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e"), (8, "h"), (9, "i")]
     assert len(sizes) >= 3
+
+
+def test_each_footer_is_read_once_and_only_needed_files_are_opened(scratch, monkeypatch):
+    for i in range(3):
+        pq.write_table(pa.table({"seq": range(10 * i, 10 * i + 10)}), os.path.join(scratch, f"{i}.parquet"))
+    opened = []
+    real = table_streams._open
+    monkeypatch.setattr(table_streams, "_open", lambda path: opened.append(os.path.basename(path)) or real(path))
+    reader = table_streams.SeqRangeReader(scratch, "seq", 5, 1)
+    start = reader.initialOffset()
+    assert sorted(opened) == ["0.parquet", "1.parquet", "2.parquet"]
+    end = reader.latestOffset()
+    (part,) = reader.partitions(start, end)
+    pq.write_table(pa.table({"seq": [40]}), os.path.join(scratch, "3.parquet"))
+    assert reader.latestOffset() == {"seq": 9}
+    assert sorted(opened) == ["0.parquet", "1.parquet", "2.parquet", "3.parquet"]
+    assert [os.path.basename(f) for f in part.files] == ["0.parquet"]
+    assert [x for batch in reader.read(part) for x in batch.column(0).to_pylist()] == [0, 1, 2, 3, 4]
+
+
+def test_a_batch_reads_a_row_group_in_one_task(scratch):
+    pq.write_table(pa.table({"n": range(200_000)}), os.path.join(scratch, "log.parquet"), row_group_size=150_000)
+    reader = table_streams.TableLogReader(os.path.join(scratch, "log.parquet"), 0, 10_000, os.path.join(scratch, "files"))
+    parts = reader.partitions({"row": 70_001}, {"row": 160_000})
+    assert [p.pieces[0][1:] for p in parts] == [(0, 70_001, 79_999), (1, 0, 10_000)]
+    read = [x for part in parts for batch in reader.read(part) for x in batch.column(0).to_pylist()]
+    assert read == list(range(70_001, 160_000))
