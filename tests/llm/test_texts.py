@@ -34,6 +34,14 @@ def test_unlabelled_texts_with_letters_stay(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
+def test_language_stage_keeps_the_callers_columns(spark):
+    docs = documents(spark, [(1, "le chat et la souris", "fr"), (2, "the cat and the mouse", "en"), (3, "12 !")])
+    docs = docs.withColumn("score", F.lit("mine")).withColumn("lang_pred", F.lit(7))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted((r.doc_id, r.score, r.lang_pred) for r in kept.collect()) == [(1, "mine", 7), (2, "mine", 7)]
+
+
 def test_every_segmentation_counts():
     pieces = language_id.hashed([" ", "a", "b", "ab"])
     chances = language_id.np.full((6, 1), 0.1)
