@@ -8,10 +8,10 @@ once, and the ids are put back in order with array operations.
 from __future__ import annotations
 
 import os
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,9 +80,10 @@ class TextEncoder:
         with open(path, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        self.known: dict[str, list[int]] = {}
+        # Ids as packed 32-bit numbers, which take far less memory than lists.
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
+    def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) + len(words) > KEPT_WORDS:
             self.known = {}
         known, encoding = self.known, self.encoding
@@ -90,7 +91,8 @@ class TextEncoder:
         for word in words:
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else encoding.encode_ordinary(word)
+                found_ids = encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else encoding.encode_ordinary(word)
+                ids = known[word] = array("I", found_ids).tobytes()
             found.append(ids)
         return found
 
@@ -103,8 +105,8 @@ class TextEncoder:
                 continue
             words, number = distinct_words(raw, starts)
             each = self._ids(words)
-            sizes = np.fromiter(map(len, each), np.int64, len(each))
-            table = np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum()))
+            sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+            table = np.frombuffer(b"".join(each), np.uint32)
             begin = np.cumsum(sizes) - sizes
             n = sizes[number]
             ends = np.cumsum(n)
