@@ -8,8 +8,9 @@ replay any offset range exactly, which is what checkpointed restarts need.
 ``seq_range``
     Positions the stream by an integer sequence column, such as the capture
     number of a socket log.  Each micro-batch covers a range of sequence
-    numbers, split into several partitions; rows repeating a sequence number
-    fall into one partition and are delivered once.
+    numbers, split into several partitions of about as many rows; rows
+    repeating a sequence number fall into one partition and are delivered
+    once.  Numbers may have gaps of any width: they cost no batch and no task.
 
 ``table_log``
     Treats the table as an append-only log, like a message-queue partition:
@@ -21,6 +22,7 @@ Register them with :func:`register_table_streams` before use.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import pairwise
@@ -33,8 +35,8 @@ from termflow.session import fresh_path
 from termflow.sources import paths
 from termflow.sources.paths import file_system
 
-# Sequence numbers that one task of ``seq_range`` covers at most.
-SEQS_PER_PARTITION = 1_000_000
+# Rows that one task of ``seq_range`` is meant to deliver at most.
+ROWS_PER_PARTITION = 1_000_000
 
 
 def _parquet_files(path: str) -> list[str]:
@@ -75,11 +77,12 @@ def _to_microseconds(table):
     return table if target.equals(table.schema) else table.cast(target)
 
 
-def _spark_schema(path: str) -> StructType:
+def _spark_schema(path: str, columns: list[str] | None = None) -> StructType:
     from pyspark.sql.pandas.types import from_arrow_schema
 
     first = _parquet_files(path)[0]
-    return from_arrow_schema(_microsecond_schema(_open(first).schema_arrow))
+    schema = from_arrow_schema(_microsecond_schema(_open(first).schema_arrow))
+    return StructType([schema[name] for name in columns]) if columns else schema
 
 
 class _Range(InputPartition):
@@ -91,6 +94,26 @@ class _Range(InputPartition):
         self.high = high
 
 
+def _even_cuts(spans: list[tuple[int, int, int]], start: int, end: int, parts: int) -> list[int]:
+    """Borders that cut the numbers above ``start`` and up to ``end`` into ranges of about as many rows.
+
+    ``spans`` has the first and last number and the rows of each row group,
+    whose numbers are taken as evenly spread.
+    """
+    import numpy as np
+
+    lows, highs, rows = (np.array(values) for values in zip(*spans, strict=True))
+    density = rows / (highs - lows + 1.0)
+    lows, highs = np.maximum(lows - 1, start), np.minimum(highs, end)
+    places = np.unique(np.concatenate([lows, highs]))
+    change = np.zeros(len(places))
+    np.add.at(change, np.searchsorted(places, lows), density)
+    np.subtract.at(change, np.searchsorted(places, highs), density)
+    before = np.concatenate([[0.0], np.cumsum(np.cumsum(change)[:-1] * np.diff(places))])
+    inner = np.interp(before[-1] * np.arange(1, parts) / parts, before, places - start)
+    return sorted({start, end, *(min(end, start + round(x)) for x in inner.tolist())})
+
+
 class SeqRangeReader(DataSourceStreamReader):
     """Offsets are ``{"seq": s}``: every row with sequence number <= s was delivered."""
 
@@ -100,71 +123,82 @@ class SeqRangeReader(DataSourceStreamReader):
         self.max_span = max_span
         self.num_partitions = max(1, num_partitions)
         self.cursor: int | None = None
-        # First and last number of every file seen so far; none for a file without rows.
-        self.spans: dict[str, tuple[int, int] | None] = {}
+        # First and last number and rows of every row group, by file, for all files seen so far.
+        self.spans: dict[str, list[tuple[int, int, int]]] = {}
 
-    def _bounds(self) -> tuple[int, int]:
-        """First and last number of the table; reads the footers of new files only."""
+    def _held(self) -> list[tuple[int, int, int]]:
+        """The spans of all row groups; reads the footers of new files only."""
         for f in _parquet_files(self.path):
             if f not in self.spans:
-                self.spans[f] = self._span(f)
-        held = [span for span in self.spans.values() if span]
-        return (min(low for low, _ in held), max(high for _, high in held)) if held else (0, 0)
+                self.spans[f] = self._spans_of(f)
+        return [span for spans in self.spans.values() for span in spans]
 
-    def _span(self, name: str) -> tuple[int, int] | None:
+    def _spans_of(self, name: str) -> list[tuple[int, int, int]]:
         meta = _open(name).metadata
         idx = meta.schema.to_arrow_schema().get_field_index(self.column)
-        groups = [meta.row_group(rg).column(idx).statistics for rg in range(meta.num_row_groups)]
-        if any(stats is None or not stats.has_min_max for stats in groups):
+        groups = [meta.row_group(rg) for rg in range(meta.num_row_groups)]
+        found = [(group.column(idx).statistics, group.num_rows) for group in groups]
+        if any(stats is None or not stats.has_min_max for stats, _ in found):
             raise ValueError(f"no statistics for {self.column} in {name}")
-        return (int(min(s.min for s in groups)), int(max(s.max for s in groups))) if groups else None
+        return [(int(stats.min), int(stats.max), rows) for stats, rows in found]
 
     def initialOffset(self) -> dict:
-        low, _ = self._bounds()
-        return {"seq": low - 1}
+        return {"seq": min((low for low, _, _ in self._held()), default=0) - 1}
 
     def latestOffset(self) -> dict:
-        low, high = self._bounds()
-        start = self.cursor if self.cursor is not None else low - 1
-        return {"seq": min(high, start + self.max_span) if self.max_span > 0 else high}
+        held = self._held()
+        high = max((high for _, high, _ in held), default=0)
+        start = self.cursor if self.cursor is not None else min((low for low, _, _ in held), default=0) - 1
+        if self.max_span <= 0:
+            return {"seq": high}
+        # A batch begins at the next number that a row group can hold, past any gap.
+        first = min((max(low, start + 1) for low, last, _ in held if last > start), default=start + 1)
+        return {"seq": min(high, first - 1 + self.max_span)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         a, b = int(start["seq"]), int(end["seq"])
         self.cursor = b
-        self._bounds()
-        span = b - a
-        if span <= 0:
+        held = [span for span in self._held() if span[1] > a and span[0] <= b]
+        if b <= a or not held:
             return []
-        n = min(max(self.num_partitions, -(-span // SEQS_PER_PARTITION)), span)
-        cuts = [a + (span * i) // n for i in range(n + 1)]
-        return [_Range(self._files_with(low, high), self.column, low, high) for low, high in pairwise(cuts)]
+        n = max(self.num_partitions, -(-sum(rows for _, _, rows in held) // ROWS_PER_PARTITION))
+        ranges = [(low, high, self._files_with(low, high)) for low, high in pairwise(_even_cuts(held, a, b, n))]
+        return [_Range(files, self.column, low, high) for low, high, files in ranges if files]
 
     def _files_with(self, low: int, high: int) -> list[str]:
         """Files that may hold a number above ``low`` and up to ``high``."""
-        return sorted(f for f, span in self.spans.items() if span and span[1] > low and span[0] <= high)
+        return sorted(f for f, spans in self.spans.items() if any(last > low and first <= high for first, last, _ in spans))
 
     def read(self, partition: _Range) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        # Copies share the sequence number; the first row of each is delivered.
-        seen = np.zeros(partition.high - partition.low, bool)
+        groups, numbers = [], []
         for name in partition.files:
             file = _open(name)
             column = file.schema_arrow.get_field_index(partition.column)
-            groups = []
             for i in range(file.num_row_groups):
                 stats = file.metadata.row_group(i).column(column).statistics
                 if stats.max > partition.low and stats.min <= partition.high:
-                    groups.append(i)
-            for batch in file.iter_batches(row_groups=groups) if groups else ():
-                seqs = batch.column(column).to_numpy(zero_copy_only=False)
-                rows = np.flatnonzero((seqs > partition.low) & (seqs <= partition.high))
-                places, first = np.unique((seqs[rows] - partition.low - 1).astype(np.int64), return_index=True)
-                new = ~seen[places]
-                seen[places] = True
-                kept = pa.Table.from_batches([batch]).take(np.sort(rows[first[new]]))
-                yield from _to_microseconds(kept).to_batches()
+                    seqs = file.read_row_group(i, columns=[partition.column]).column(0).to_numpy()
+                    rows = np.flatnonzero((seqs > partition.low) & (seqs <= partition.high))
+                    groups.append((file, i, rows))
+                    numbers.append(seqs[rows])
+        if not groups:
+            return
+        # Copies share the sequence number; the first row of each is delivered.
+        delivered = np.zeros(sum(map(len, numbers)), bool)
+        delivered[np.unique(np.concatenate(numbers), return_index=True)[1]] = True
+        at = 0
+        for file, i, rows in groups:
+            kept = rows[delivered[at : at + len(rows)]]
+            at += len(rows)
+            first = 0
+            for batch in file.iter_batches(row_groups=[i]) if len(kept) else ():
+                here = kept[np.searchsorted(kept, first) : np.searchsorted(kept, first + len(batch))] - first
+                first += len(batch)
+                if len(here):
+                    yield from _to_microseconds(pa.Table.from_batches([batch]).take(here)).to_batches()
 
     def commit(self, end: dict) -> None:
         self.cursor = int(end["seq"])
@@ -204,8 +238,9 @@ class TableLogReader(DataSourceStreamReader):
     earlier ones whatever its name, also after a restart.
     """
 
-    def __init__(self, path: str, max_rows: int, partition_rows: int, file_list: str):
+    def __init__(self, path: str, max_rows: int, partition_rows: int, file_list: str, columns: list[str] | None = None):
         self.path = path
+        self.columns = columns
         self.file_list = file_list
         self.max_rows = max_rows
         self.partition_rows = max(1, partition_rows)
@@ -214,8 +249,6 @@ class TableLogReader(DataSourceStreamReader):
         self._seen: set[str] = set()
 
     def _ordered_files(self) -> list[str]:
-        import json
-
         import pyarrow.fs as pafs
 
         fs, root = file_system(self.file_list)
@@ -280,10 +313,11 @@ class TableLogReader(DataSourceStreamReader):
 
         for f, rg, first, count in partition.pieces:
             at, end = 0, first + count
-            for batch in _open(f).iter_batches(row_groups=[rg]):
+            for batch in _open(f).iter_batches(row_groups=[rg], columns=self.columns):
                 rows = batch.slice(max(0, first - at), max(0, min(end - at, len(batch)) - max(0, first - at)))
                 if len(rows):
-                    yield from _to_microseconds(pa.Table.from_batches([rows])).to_batches()
+                    table = pa.Table.from_batches([rows])
+                    yield from _to_microseconds(table.select(self.columns) if self.columns else table).to_batches()
                 at += len(batch)
                 if at >= end:
                     break
@@ -293,14 +327,17 @@ class TableLogReader(DataSourceStreamReader):
 
 
 class TableLogSource(DataSource):
-    """Options: ``path``, ``fileList``, ``maxRowsPerBatch``, ``partitionRows``."""
+    """Options: ``path``, ``fileList``, ``maxRowsPerBatch``, ``partitionRows``, ``columns`` (a JSON list; default all)."""
 
     @classmethod
     def name(cls) -> str:
         return "table_log"
 
     def schema(self) -> StructType:
-        return _spark_schema(self.options["path"])
+        return _spark_schema(self.options["path"], self._columns())
+
+    def _columns(self) -> list[str] | None:
+        return json.loads(self.options.get("columns", "null"))
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return TableLogReader(
@@ -308,6 +345,7 @@ class TableLogSource(DataSource):
             int(self.options.get("maxRowsPerBatch", "0")),
             int(self.options.get("partitionRows", "50000")),
             self.options["fileList"],
+            self._columns(),
         )
 
 
@@ -344,16 +382,18 @@ def seq_range_stream(
 
 
 def table_log_stream(
-    spark: SparkSession, path: str, max_rows_per_batch: int = 0, file_list: str | None = None
+    spark: SparkSession, path: str, max_rows_per_batch: int = 0, file_list: str | None = None, columns: list[str] | None = None
 ) -> DataFrame:
     """The table at ``path`` as an append-only log, at most ``max_rows_per_batch`` rows per batch.
 
     ``file_list`` is the folder that keeps the order of files; a job that is
-    started again from its checkpoint must name the same one.
+    started again from its checkpoint must name the same one.  Only ``columns``
+    are read (default: all).
     """
     register_table_streams(spark)
     return (
         spark.readStream.format("table_log")
+        .option("columns", json.dumps(columns))
         .option("path", path)
         .option("fileList", file_list or fresh_path(spark, "file-list"))
         .option("maxRowsPerBatch", str(max_rows_per_batch))

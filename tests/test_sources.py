@@ -75,3 +75,28 @@ def test_a_batch_reads_a_row_group_in_one_task(scratch):
     assert [p.pieces[0][1:] for p in parts] == [(0, 70_001, 79_999), (1, 0, 10_000)]
     read = [x for part in parts for batch in reader.read(part) for x in batch.column(0).to_pylist()]
     assert read == list(range(70_001, 160_000))
+
+
+def test_seq_range_steps_over_wide_gaps(spark, scratch):
+    table = os.path.join(scratch, "seq.parquet")
+    far = 10**13
+    numbers = [1, 2, 2, 3, 40, far, far + 1, 3 * far]
+    pq.write_table(pa.table({"seq": numbers}), table, row_group_size=5)
+    reader = table_streams.SeqRangeReader(table, "seq", 0, 4)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(parts) <= 4
+    assert sorted(x for p in parts for b in reader.read(p) for x in b.column(0).to_pylist()) == sorted(set(numbers))
+    # The stretch from 11 to 20 has no row, which must not end a job that restarts after every batch.
+    stream = seq_range_stream(spark, table, "seq", max_per_batch=10, partitions=2)
+    pq.write_table(pa.table({"seq": numbers[:6]}), table, row_group_size=5)
+    sizes, rows = _collect_batches(stream, os.path.join(scratch, "ck"), restart_each_batch=True)
+    assert sorted(r[0] for r in rows) == [1, 2, 3, 40, far]
+    assert len(sizes) < 10
+
+
+def test_seq_range_deals_rows_evenly(scratch):
+    table = os.path.join(scratch, "seq.parquet")
+    pq.write_table(pa.table({"seq": [*range(1000), *range(10**9, 10**9 + 1000)]}), table, row_group_size=1000)
+    reader = table_streams.SeqRangeReader(table, "seq", 0, 4)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [sum(len(b) for b in reader.read(p)) for p in parts] == [500, 500, 500, 500]
