@@ -453,3 +453,14 @@ def test_jobs_share_a_topic(spark, scratch):
     queue_windows.publish_window_totals(spark, scratch, topic="other", **shared)
     assert sorted(map(tuple, one.collect())) == before
     assert spark.read.parquet(shared["topic_folder"]).count() == 2 * len(before)
+
+
+# Made-up captures whose numbers jump, as after the merge of two logs.
+FAR = 10**13
+JUMPING = [(1, 1, "a b"), (FAR, 2, "a"), (FAR, 2, "a"), (FAR + 1, 7, "c")]
+
+
+def test_restarts_go_on_past_a_gap(spark, scratch):
+    write_search_log(spark, scratch, [JUMPING])
+    counts = {r.token: r.cnt for r in running.running_word_counts_with_restarts(spark, scratch, batches=4).collect()}
+    assert counts == {"a": 2, "b": 1, "c": 1}
