@@ -464,3 +464,9 @@ def test_restarts_go_on_past_a_gap(spark, scratch):
     write_search_log(spark, scratch, [JUMPING])
     counts = {r.token: r.cnt for r in running.running_word_counts_with_restarts(spark, scratch, batches=4).collect()}
     assert counts == {"a": 2, "b": 1, "c": 1}
+
+
+def test_interval_counts_over_a_gap(spark, scratch):
+    write_search_log(spark, scratch, [JUMPING])
+    got = sorted((r.token, r.cnt) for r in search_windows.batch_interval_counts(spark, scratch).collect())
+    assert got == [("a", 2), ("b", 1), ("c", 1)]
