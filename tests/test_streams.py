@@ -470,3 +470,8 @@ def test_interval_counts_over_a_gap(spark, scratch):
     write_search_log(spark, scratch, [JUMPING])
     got = sorted((r.token, r.cnt) for r in search_windows.batch_interval_counts(spark, scratch).collect())
     assert got == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_preview_over_a_gap(spark, scratch):
+    write_search_log(spark, scratch, [JUMPING])
+    assert sorted(r.seq for r in running.preview_batches(spark, scratch, batches=2).collect()) == [1, FAR, FAR + 1]
