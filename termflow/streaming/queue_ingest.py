@@ -48,14 +48,14 @@ def queue_stream(
 def land_topic(spark: SparkSession, messages: DataFrame, work: str, topic: str = SEARCH_TOPIC, capped: bool = False) -> None:
     """Land the messages of ``topic`` below ``work``, decoded as UTF-8; quarantine undecodable ones.
 
-    Every delivery of a message is stored once, whatever batch it comes in:
-    Spark's deduplication state knows those that came before, so no batch reads
-    earlier output.  :func:`landed_messages` and :func:`quarantined_messages`
-    choose the first delivery of each message.  Each batch writes a sub-folder
-    of its own, replaced on replay.  ``capped`` tells a source that limits its
-    batches itself.
+    Every delivery of a message is appended as it comes, so a batch costs the
+    same however many came before: it keeps no state and reads no earlier output.
+    :func:`landed_messages` and :func:`quarantined_messages` choose the first
+    delivery of each message.  Each batch writes a sub-folder of its own,
+    replaced on replay.  ``capped`` tells a source that limits its batches
+    itself.
     """
-    deliveries = messages.where(F.col("topic") == topic).dropDuplicates(["msg_id", "reconsume_times"])
+    deliveries = messages.where(F.col("topic") == topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = is_utf8("body")
@@ -74,28 +74,23 @@ def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-def _first_only(spark: SparkSession, work: str, deliveries: DataFrame) -> DataFrame:
-    """The rows of ``deliveries`` that are the first of their message, decodable or not.
-
-    Only messages that came again are compared, which are few.
-    """
-    every = read_batches(spark, f"{work}/landed", LANDED_SCHEMA).select("msg_id", "reconsume_times").unionByName(
-        read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).select("msg_id", "reconsume_times")
-    )
-    again = every.where("reconsume_times > 0").select("msg_id").distinct()
-    first = every.join(again, "msg_id", "left_semi").groupBy("msg_id").agg(F.min("reconsume_times").alias("_first"))
-    kept = deliveries.join(first, "msg_id", "left").where(F.col("_first").isNull() | (F.col("_first") == F.col("reconsume_times")))
-    return kept.drop("_first", "batch_id")
+def _first_deliveries(spark: SparkSession, work: str) -> DataFrame:
+    """The first delivery of every message below ``work``, with a ``line`` if decodable, else with its ``body``."""
+    landed = read_batches(spark, f"{work}/landed", LANDED_SCHEMA)
+    quarantined = read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
+    every = landed.unionByName(quarantined, allowMissingColumns=True).drop("batch_id")
+    rest = F.struct(*[c for c in every.columns if c != "msg_id"])
+    return every.groupBy("msg_id").agg(F.min_by(rest, "reconsume_times").alias("_first")).select("msg_id", "_first.*")
 
 
 def landed_messages(spark: SparkSession, work: str) -> DataFrame:
     """One row per message landed below ``work`` whose first delivery is valid UTF-8."""
-    return _first_only(spark, work, read_batches(spark, f"{work}/landed", LANDED_SCHEMA))
+    return _first_deliveries(spark, work).where(F.col("line").isNotNull()).select(*_names(LANDED_SCHEMA))
 
 
 def quarantined_messages(spark: SparkSession, work: str) -> DataFrame:
     """The messages below ``work`` whose first delivery is not valid UTF-8, with their envelopes."""
-    return _first_only(spark, work, read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA))
+    return _first_deliveries(spark, work).where(F.col("line").isNull()).select(*_names(QUARANTINE_SCHEMA))
 
 
 def landed_search_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

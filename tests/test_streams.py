@@ -475,3 +475,10 @@ def test_interval_counts_over_a_gap(spark, scratch):
 def test_preview_over_a_gap(spark, scratch):
     write_search_log(spark, scratch, [JUMPING])
     assert sorted(r.seq for r in running.preview_batches(spark, scratch, batches=2).collect()) == [1, FAR, FAR + 1]
+
+
+def test_landing_keeps_no_state(spark, scratch):
+    write_queue(spark, scratch, [("m1", 1, bytearray(b"a")), ("m1", 1, bytearray(b"a")), ("m2", 2, bytearray(b"b"))])
+    work = os.path.join(scratch, "landing")
+    assert sorted(r.line for r in queue_ingest.landed_search_messages(spark, scratch, work).collect()) == ["a", "b"]
+    assert not os.path.exists(f"{work}/checkpoint/state")
