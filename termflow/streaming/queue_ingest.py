@@ -18,8 +18,9 @@ from termflow.session import fresh_path
 from termflow.sources.table_streams import table_log_stream
 from termflow.sources.tables import read_table, read_table_stream, table_path
 from termflow.streaming.runner import (
+    batch_ids,
+    read_batch,
     read_batches,
-    read_latest,
     run_available,
     run_until_drained,
     write_batch,
@@ -32,6 +33,7 @@ MAX_MESSAGES_PER_BATCH = 100_000
 
 _DELIVERY_SCHEMA = "queue_id int, queue_offset bigint, born_ts timestamp, store_ts timestamp, reconsume_times int"
 LANDED_SCHEMA = f"msg_id string, tag string, msg_key string, line string, {_DELIVERY_SCHEMA}"
+TOPIC_COUNTS_SCHEMA = "topic string, n bigint"
 QUARANTINE_SCHEMA = f"msg_id string, topic string, tag string, msg_key string, body binary, {_DELIVERY_SCHEMA}"
 
 
@@ -103,20 +105,23 @@ def landed_search_messages(spark: SparkSession, data_dir: str, work: str | None
 def topic_counts_bounded(spark: SparkSession, data_dir: str, max_rows: int = MAX_MESSAGES_PER_BATCH, work: str | None = None) -> DataFrame:
     """Running count of rows per topic, taking at most ``max_rows`` rows per micro-batch.
 
-    Spark keeps the count per topic as streaming state (partially aggregated
-    per batch); each batch logs the topics it changed.
+    Each batch adds its rows to the counts that the batch before it wrote, one
+    row per topic, so its cost does not depend on how much came before.
     """
     work = work or fresh_path(spark, "queue-topic-counts")
-    counts = queue_stream(spark, table_path(data_dir, "queue_messages"), max_rows, work).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    topics = table_log_stream(spark, table_path(data_dir, "queue_messages"), max_rows, f"{work}/files", ["topic"])
     out = f"{work}/counts"
 
-    def writer():
-        return counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select("topic", F.lit(1).cast("bigint").alias("n"))
+        if batch_id > 0:
+            counts = counts.unionByName(read_batch(batch.sparkSession, out, batch_id - 1, TOPIC_COUNTS_SCHEMA))
+        # One task for the few rows of a capped batch; a shuffle would take longer than the counting.
+        write_batch(counts.coalesce(1).groupBy("topic").agg(F.sum("n").alias("n")), out, batch_id)
 
-    run_until_drained(writer, f"{work}/checkpoint", capped=True)
-    return read_latest(spark, out, "topic string, n bigint", ["topic"])
+    run_until_drained(lambda: topics.writeStream.foreachBatch(add), f"{work}/checkpoint", capped=True)
+    done = batch_ids(spark, out)
+    return read_batch(spark, out, done[-1], TOPIC_COUNTS_SCHEMA) if done else spark.createDataFrame([], TOPIC_COUNTS_SCHEMA)
 
 
 def subscription_matches(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:

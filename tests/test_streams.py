@@ -482,3 +482,11 @@ def test_landing_keeps_no_state(spark, scratch):
     work = os.path.join(scratch, "landing")
     assert sorted(r.line for r in queue_ingest.landed_search_messages(spark, scratch, work).collect()) == ["a", "b"]
     assert not os.path.exists(f"{work}/checkpoint/state")
+
+
+def test_topic_counts_go_on_without_state(spark, scratch):
+    write_queue(spark, scratch, [("m1", 1, bytearray(b"a")), ("m1", 1, bytearray(b"a")), ("m2", 2, bytearray(b"b"))])
+    work = os.path.join(scratch, "counts")
+    for _ in range(2):
+        assert [r.n for r in queue_ingest.topic_counts_bounded(spark, scratch, 2, work).collect()] == [3]
+    assert not os.path.exists(f"{work}/checkpoint/state")
