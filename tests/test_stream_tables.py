@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from termflow.streaming import queue_ingest, running, search_windows
 
@@ -68,6 +69,21 @@ def test_preview_shows_the_first_rows_of_each_batch(spark, searches, capsys):
     assert "batch 0" in capsys.readouterr().out
 
 
+def test_preview_reads_each_batch_once(spark, searches, scratch, monkeypatch):
+    noted, stream = f"{scratch}/noted", running.seq_stream
+
+    def note(line: str) -> str:
+        with open(noted, "a") as f:
+            f.write("read\n")
+        return line
+
+    noting = F.udf(note, useArrow=False).asNondeterministic()
+    monkeypatch.setattr(running, "seq_stream", lambda *args: stream(*args).withColumn("line", noting("line")))
+    running.preview_batches(spark, searches, rows=1000, batches=1)
+    with open(noted) as f:
+        assert len(f.readlines()) == spark.read.parquet(f"{searches}/search_log.parquet").select("seq").distinct().count()
+
+
 def test_messages_go_to_subscribed_groups_once(spark, messages):
     got = sorted(tuple(r) for r in queue_ingest.routed_messages(spark, messages).collect())
     assert [r[:2] for r in got] == [("all", "s1"), ("all", "s2"), ("some", "c1")]
