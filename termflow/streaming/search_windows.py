@@ -134,12 +134,11 @@ def batch_interval_counts(
     job = PaneJob(spark, work or fresh_path(spark, "search-batch-counts"), slide=interval, window=interval)
     captures = seq_range_stream(spark, table_path(data_dir, "search_log"), "seq", max_seqs)
     job.run(capture_tokens(captures, deduplicate=False), lambda *_: None, capped=max_seqs > 0)
-    return (
-        read_batches(spark, job.panes, PANE_LOG_SCHEMA)
-        .groupBy("pane", "token")
-        .agg(F.sum("cnt").alias("cnt"))
-        .select(index_time("pane", interval).alias("batch_start"), "token", "cnt")
-    )
+    counts = read_batches(spark, job.panes, PANE_LOG_SCHEMA)
+    if len(batch_ids(spark, job.panes)) > 1:
+        # One batch has a single count per interval and token already.
+        counts = counts.groupBy("pane", "token").agg(F.sum("cnt").alias("cnt"))
+    return counts.select(index_time("pane", interval).alias("batch_start"), "token", "cnt")
 
 
 def window_token_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:

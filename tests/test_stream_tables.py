@@ -84,6 +84,11 @@ def test_preview_reads_each_batch_once(spark, searches, scratch, monkeypatch):
         assert len(f.readlines()) == spark.read.parquet(f"{searches}/search_log.parquet").select("seq").distinct().count()
 
 
+def test_interval_counts_of_one_batch_are_read_without_a_shuffle(spark, searches):
+    counts = search_windows.batch_interval_counts(spark, searches)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_messages_go_to_subscribed_groups_once(spark, messages):
     got = sorted(tuple(r) for r in queue_ingest.routed_messages(spark, messages).collect())
     assert [r[:2] for r in got] == [("all", "s1"), ("all", "s2"), ("some", "c1")]
