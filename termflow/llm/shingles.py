@@ -9,6 +9,8 @@ import pyarrow as pa
 
 from termflow.llm.tokens import text_slices
 
+# Each byte of a slice takes about forty bytes of memory while it is hashed.
+SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,7 +49,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
 
     A text with fewer words is one shingle; one without words, or null, has none.
     """
-    for first, raw, offsets in text_slices(column):
+    for first, raw, offsets in text_slices(column, SLICE_BYTES):
         hashes, before = word_hashes(raw, offsets)
         rolled = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for at in range(words):

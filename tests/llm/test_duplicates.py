@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termflow.llm import exact_dedup, near_join, repeats
 from termflow.llm.components import components
+from termflow.llm.shingles import shingle_sets
 from tests.conftest import duck_for
 from tests.llm.helpers import documents, odd_texts
 
@@ -75,6 +78,16 @@ def test_full_sets_tell_all_shingles_apart(spark):
     assert len(np.unique(np.frombuffer(row.shingles, np.uint64))) == 300_000
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(2000)])
+    tracemalloc.start()
+    try:
+        assert sum(len(s) for _, s in shingle_sets(texts, 4)) == 2000 * 997
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_components_of_an_empty_table(spark):
     assert near_join.near_components(documents(spark, [])).count() == 0
 
