@@ -78,6 +78,33 @@ def test_full_sets_tell_all_shingles_apart(spark):
     assert len(np.unique(np.frombuffer(row.shingles, np.uint64))) == 300_000
 
 
+def test_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts: many near copies of one, others further from it, and some near those.
+    rng = np.random.default_rng(8)
+    fresh = iter(range(10**6))
+
+    def edited(words, edits):
+        words = list(words)
+        for at in rng.choice(len(words), edits, replace=False):
+            words[at] = f"new{next(fresh)}"
+        return words
+
+    base = [f"w{i}" for i in range(100)]
+    members, outside = [edited(base, 1) for _ in range(150)], [edited(base, 2) for _ in range(50)]
+    texts = [*outside, *members, *[edited(words, 1) for words in outside[:20]]]
+    rows = [(int(i), " ".join(words)) for i, words in zip(rng.permutation(len(texts)), texts, strict=True)]
+    compared, linked = [], near_join._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(near_join, "_linked", counted)
+    got = near_join.near_components(documents(spark, rows), 4, 85).collect()
+    assert {r.id: (r.n_shingles, r.component_id) for r in got} == near_brute(rows, 4, 85)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_shingles_of_many_texts_take_little_memory():
     texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(2000)])
     tracemalloc.start()
