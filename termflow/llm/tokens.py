@@ -17,7 +17,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 8 << 20
-KEPT_WORDS = 400_000
+# Each byte of a text takes about twelve bytes of memory while its ids are put in order.
+ENCODED_BYTES = 1 << 20
+# A remembered word takes about 200 bytes in every worker process.
+KEPT_WORDS = 200_000
 # The vocabulary's one special token; its id follows those of the ranks.
 END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary's tokenizer splits text before merging bytes.
@@ -98,7 +101,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, offsets of each row's ids)`` for runs of rows."""
-        for first, raw, offsets in text_slices(column):
+        for first, raw, offsets in text_slices(column, ENCODED_BYTES):
             starts = word_starts(raw, offsets)
             if not len(starts):
                 yield first, np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from termflow.llm import chat, packing, sharding, warc
+from termflow.llm.tokens import encoder, tokenizer_file
 from tests.llm.helpers import documents, odd_texts
 
 
@@ -64,6 +67,17 @@ def test_packed_pieces_hold_the_tokenizer_ids(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
 
 
+def test_encoding_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(2000)])
+    known = encoder(tokenizer_file())
+    tracemalloc.start()
+    try:
+        assert sum(len(offsets) - 1 for _, _, offsets in known.encode(texts)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
 TURNS = "conv_id int, turn int, role string, text string, window int, piece string"
 
 
